@@ -79,3 +79,30 @@ def warehouse_dir(spark: SparkSession) -> str:
     path = f"{ensure_checkpoint_dir(spark)}/roomflow"
     spark.conf.set(WAREHOUSE_KEY, path)
     return path
+
+
+_SHIPPED_KEY = "roomflow.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python inside tasks (``mapInPandas``) send functions of this
+    package to the workers by reference, so the package itself is added to
+    the session's Python files, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="roomflow-pkg-"), "roomflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

@@ -117,13 +117,22 @@ def parse_feed_a_payloads(room_payloads: DataFrame, agent_profiles: DataFrame,
             F.count_if(~ok).alias("skipped_http"),
             F.count_if(ok & blank).alias("skipped_empty"),
             F.count_if(ok & ~blank & F.col("_item_id").isNull()).alias("skipped_malformed"))
+    return attach_agents(newest_fetch_per_item(parsed), agent_profiles)
+
+
+def newest_fetch_per_item(parsed: DataFrame) -> DataFrame:
+    """Usable fetches reduced to the newest per item (works on batch and streaming input)."""
     usable = parsed.where((F.col("http_status") == 200) & F.col("_item_id").isNotNull())
     rows = fetch_rows(usable)
     payload_cols = [c for c in rows.columns if c not in ("room_id", "fetch_id", "fetched_at")]
-    newest = (rows.groupBy("room_id")
-              .agg(F.max(F.struct(F.col("update_at").alias("_u"), F.col("fetched_at").alias("_f"),
-                                  F.col("fetch_id").alias("_i"), *payload_cols)).alias("b"))
-              .select("room_id", *[F.col(f"b.{c}").alias(c) for c in payload_cols]))
+    return (rows.groupBy("room_id")
+            .agg(F.max(F.struct(F.col("update_at").alias("_u"), F.col("fetched_at").alias("_f"),
+                                F.col("fetch_id").alias("_i"), *payload_cols)).alias("b"))
+            .select("room_id", *[F.col(f"b.{c}").alias(c) for c in payload_cols]))
+
+
+def attach_agents(newest: DataFrame, agent_profiles: DataFrame) -> DataFrame:
+    """Newest item rows plus the agent fields of their latest look-up."""
     with_agent = newest.join(latest_agents(agent_profiles), "agent_user_no", "left")
     return with_agent.select(*FRESH_WITH_STATUS)
 
