@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import translate_direction
@@ -27,17 +27,14 @@ QUARANTINE_TABLE = "feed_a_quarantine"
 
 
 def parse_feed_a_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh listing row per fetched item; unusable fetches are skipped and counted.
-
-    The counts (``skipped_http``, ``skipped_empty``, ``skipped_malformed``) are
-    gathered while the result is computed, through the returned frame's
-    ``observation`` attribute, with no extra pass over the fetches.
-    """
+    """Fresh listing row per fetched item; unusable fetches are skipped."""
     t = Inputs(spark, data_dir)
-    observation = Observation("feed_a_fetches")
-    out = feed_a.parse_feed_a_payloads(t.room_payloads, t.agent_profiles, observation)
-    out.observation = observation
-    return out
+    return feed_a.parse_feed_a_payloads(t.room_payloads, t.agent_profiles)
+
+
+def skipped_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the day's fetches the parse skipped, by reason."""
+    return feed_a.skipped_fetch_counts(Inputs(spark, data_dir).room_payloads)
 
 
 def _fresh_open(t: Inputs) -> DataFrame:

@@ -7,7 +7,7 @@ and NULL) and leaves the small nested objects to be parsed on their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import (ACCEPTED_ROOM_TYPES, FEED_A_IMAGE_SUFFIX, FEED_A_LINK_PREFIX,
@@ -96,28 +96,28 @@ def fetch_rows(usable: DataFrame) -> DataFrame:
     )
 
 
-def parse_feed_a_payloads(room_payloads: DataFrame, agent_profiles: DataFrame,
-                          observation: Observation | None = None) -> DataFrame:
+def parse_feed_a_payloads(room_payloads: DataFrame, agent_profiles: DataFrame) -> DataFrame:
     """One fresh listing row per item: its newest usable fetch, agent fields attached.
 
     Usable = HTTP 200 with valid JSON holding ``item.itemId``. The fetch kept per
     item has the latest ``updatedAt``, then ``fetched_at``, then ``fetch_id``,
     chosen by a grouped maximum so that map-side combining keeps a much-fetched
-    item from landing whole on one task. With ``observation``, the skipped
-    fetches are counted (``skipped_http``, ``skipped_empty``,
-    ``skipped_malformed``) while the result is computed, with no extra pass.
+    item from landing whole on one task. :func:`skipped_fetch_counts` counts
+    the fetches left out.
     """
-    parsed = parsed_fetches(room_payloads)
-    if observation is not None:
-        blank = F.col("payload").isNull() | (F.trim(F.col("payload")) == "")
-        ok = F.col("http_status") == 200
-        parsed = parsed.observe(
-            observation,
-            F.count(F.lit(1)).alias("fetches"),
-            F.count_if(~ok).alias("skipped_http"),
-            F.count_if(ok & blank).alias("skipped_empty"),
-            F.count_if(ok & ~blank & F.col("_item_id").isNull()).alias("skipped_malformed"))
-    return attach_agents(newest_fetch_per_item(parsed), agent_profiles)
+    return attach_agents(newest_fetch_per_item(parsed_fetches(room_payloads)), agent_profiles)
+
+
+def skipped_fetch_counts(room_payloads: DataFrame) -> DataFrame:
+    """One row: fetches seen and those skipped as not 200, empty or malformed."""
+    p = parsed_fetches(room_payloads)
+    blank = F.col("payload").isNull() | (F.trim(F.col("payload")) == "")
+    ok = F.col("http_status") == 200
+    return p.agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(~ok).alias("skipped_http"),
+        F.count_if(ok & blank).alias("skipped_empty"),
+        F.count_if(ok & ~blank & F.col("_item_id").isNull()).alias("skipped_malformed"))
 
 
 def newest_fetch_per_item(parsed: DataFrame) -> DataFrame:

@@ -144,3 +144,11 @@ def test_split_share(spark, mid_dir):
     n = {r.split: r[1] for r in sides}
     share = n["test"] / (n["test"] + n["train"])
     assert abs(share - 0.2) <= (0.02 if sum(n.values()) >= 2000 else 0.1)
+
+
+def test_skipped_fetches_are_counted(spark, mid_dir):
+    counts = feed_a.skipped_fetch_counts(spark, mid_dir).first()
+    reasons = Counter(r.reason for r in feed_a.reject_bad_payloads(spark, mid_dir).collect())
+    assert counts.skipped_http == reasons["http"]
+    assert counts.skipped_empty == reasons["empty"]
+    assert counts.skipped_malformed == reasons["malformed"]
