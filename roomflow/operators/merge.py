@@ -12,16 +12,17 @@ from ..functions.text import (sanitize_address, sanitize_title, translate_direct
 from ..settings import DEDUP_KEYS, LISTING_COLUMNS
 
 
-def feed_a_listings(stored_rooms: DataFrame) -> DataFrame:
-    """Feed A's 30 listing columns with compass codes translated to Korean."""
+def feed_a_listings(stored_rooms: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Feed A's listing columns with compass codes translated to Korean."""
     return stored_rooms.select(
         *[translate_direction("direction").alias("direction") if c == "direction" else F.col(c)
-          for c in LISTING_COLUMNS])
+          for c in columns])
 
 
-def union_feeds(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
-    """UNION ALL of both feeds on their 30 shared listing columns, matched by name."""
-    cols = list(LISTING_COLUMNS)
+def union_feeds(feed_a: DataFrame, feed_b: DataFrame,
+                columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """UNION ALL of both feeds on their shared listing columns, matched by name."""
+    cols = list(columns)
     return feed_a.select(*cols).unionByName(feed_b.select(*cols))
 
 
@@ -43,22 +44,34 @@ def dedup_listings(df: DataFrame, keys: Sequence[str] = DEDUP_KEYS,
 
 def clean_merged_text(df: DataFrame) -> DataFrame:
     """Direction outside the eight names to '', title and address comma clean-up."""
-    return (df.withColumn("direction", validate_direction("direction"))
-            .withColumn("title", sanitize_title("title"))
-            .withColumn("address", sanitize_address("address")))
+    rules = {"direction": validate_direction, "title": sanitize_title, "address": sanitize_address}
+    for name, rule in rules.items():
+        if name in df.columns:
+            df = df.withColumn(name, rule(name))
+    return df
 
 
 def merge_feeds(stored_rooms: DataFrame, feed_b_latest: DataFrame,
-                keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
-    """Merged listing table: translate feed A, union, de-duplicate, clean text."""
-    merged = dedup_listings(union_feeds(feed_a_listings(stored_rooms), feed_b_latest), keys)
-    return clean_merged_text(merged).select(*LISTING_COLUMNS)
+                keys: Sequence[str] = DEDUP_KEYS,
+                columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Merged listing table: translate feed A, union, de-duplicate, clean text.
+
+    ``columns`` narrows the result to what a consumer reads (the key, id and
+    platform columns are always carried), so the scans and the shuffle of the
+    de-duplication move only those columns.
+    """
+    needed = ["room_id", "platform"] + [c for c in keys if c not in ("room_id", "platform")]
+    cols = needed + [c for c in LISTING_COLUMNS if c in columns and c not in needed]
+    cols = [c for c in LISTING_COLUMNS if c in cols]
+    union = union_feeds(feed_a_listings(stored_rooms, cols), feed_b_latest, cols)
+    return clean_merged_text(dedup_listings(union, keys)).select(*cols)
 
 
 def duplicate_groups(stored_rooms: DataFrame, feed_b_latest: DataFrame,
                      keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
     """Groups that the merge collapses: key values, surviving id, size and platforms."""
-    union = union_feeds(feed_a_listings(stored_rooms), feed_b_latest)
+    cols = [c for c in LISTING_COLUMNS if c in ("room_id", "platform", *keys)]
+    union = union_feeds(feed_a_listings(stored_rooms, cols), feed_b_latest, cols)
     return (union.groupBy(*keys)
             .agg(F.min(F.struct("room_id", "platform")).getField("room_id").alias("kept_room_id"),
                  F.count(F.lit(1)).alias("rows"),

@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts
-from ..operators.clean import clean_listings, position_and_fee as _position_and_fee
+from ..operators.clean import CLEAN_COLUMNS, clean_listings, position_and_fee as _position_and_fee
 from ..operators.merge import duplicate_groups, merge_feeds as _merge_feeds
 from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, table_root
 from ..sources.snapshots import read_snapshot
+from ..settings import LISTING_COLUMNS
 from ..sources.tables import LISTING_SCHEMA, Inputs
 
 
-def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy merged listing plan over the raw tables."""
+def merged_listings(spark: SparkSession, data_dir: str, columns=LISTING_COLUMNS) -> DataFrame:
+    """Lazy merged listing plan over the raw tables, narrowed to ``columns``."""
     t = Inputs(spark, data_dir)
-    return _merge_feeds(t.stored_rooms, read_snapshot(t.feed_b_snapshots))
+    return _merge_feeds(t.stored_rooms, read_snapshot(t.feed_b_snapshots), columns=columns)
 
 
 def clean_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_listings(merged_listings(spark, data_dir))
+    """Clean listings; the merge carries only the columns the clean table keeps."""
+    return clean_listings(merged_listings(spark, data_dir, CLEAN_COLUMNS + ("address",)))
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
