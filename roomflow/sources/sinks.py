@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import warehouse_dir
 
@@ -138,16 +139,31 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
+def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the smallest by the remaining columns in order.
+
+    A grouped minimum, so the choice is repeatable and map-side combining
+    shrinks a much-repeated key before the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    best = F.min(F.struct(*rest)).alias("_row")
+    return df.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+
+
 def publish_serving(df: DataFrame, key: str | list[str], target: str,
                     jdbc_properties: dict | None = None) -> DataFrame:
-    """Full reload of a serving table: truncate, then load one row per key.
+    """Full reload of a serving table: truncate, then load one row per key (see
+    :func:`one_row_per_key`).
 
     ``target`` is either a JDBC URL (with ``jdbc_properties`` holding ``dbtable``
     and credentials) or a warehouse table root, replaced as a new version.
     Returns the rows that were loaded.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rows = df.dropDuplicates(keys)
+    rows = one_row_per_key(df, keys)
     if target.startswith("jdbc:"):
         props = dict(jdbc_properties or {})
         table = props.pop("dbtable")
@@ -157,3 +173,28 @@ def publish_serving(df: DataFrame, key: str | list[str], target: str,
     table = VersionedTable(df.sparkSession, target)
     table.replace(rows)
     return table.read()
+
+
+def scan_table(spark: SparkSession, source: str, columns: list[str] | None = None,
+               jdbc_properties: dict | None = None, partition_column: str | None = None,
+               lower_bound: int | None = None, upper_bound: int | None = None,
+               num_partitions: int | None = None) -> DataFrame:
+    """Read a warehouse table (its current version) or a database table.
+
+    ``source`` is a warehouse table root or a JDBC URL; for JDBC,
+    ``jdbc_properties`` holds ``dbtable`` and credentials, and a numeric
+    ``partition_column`` with bounds splits the read over ``num_partitions``
+    parallel queries instead of one.
+    """
+    if source.startswith("jdbc:"):
+        props = dict(jdbc_properties or {})
+        table = props.pop("dbtable")
+        if partition_column:
+            df = spark.read.jdbc(source, table, column=partition_column, lowerBound=lower_bound,
+                                 upperBound=upper_bound, numPartitions=num_partitions,
+                                 properties=props)
+        else:
+            df = spark.read.jdbc(source, table, properties=props)
+    else:
+        df = VersionedTable(spark, source).read()
+    return df.select(*columns) if columns else df

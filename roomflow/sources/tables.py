@@ -9,6 +9,7 @@ into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..settings import FACILITY_KINDS
@@ -78,6 +79,23 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def conform_types(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
+    """Columns of ``schema`` in its order and types; absent columns become NULL.
+
+    Lenient (default) casts turn unparseable values into NULL, as a feed whose
+    text fields may be malformed needs; ``strict`` casts fail the job instead.
+    """
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name)
+            cols.append((c.cast(field.dataType) if strict else c.try_cast(field.dataType))
+                        .alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

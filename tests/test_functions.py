@@ -89,3 +89,25 @@ def test_null_position_has_no_geohash(spark):
     df = spark.createDataFrame([(None, 127.0)], "latitude double, longitude double")
     assert with_geohash(df, 6).first().geohash is None
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_register_csv_in_korean_code_page(spark, tmp_path):
+    from roomflow.sources.register import read_register_csv
+    # Made-up register rows for the test, written in the cp949 code page.
+    text = ("등록번호,중개업자명,중개업자종별코드,직위구분코드,자격증번호,사무소명\n"
+            "11545-2011-00007,홍길동,2,1,,가나부동산\n11545-2011-00008,뷁뷁,,2,2020-1,다라\n")
+    path = tmp_path / "register.csv"
+    path.write_bytes(text.encode("cp949"))
+    rows = [tuple(r) for r in read_register_csv(spark, str(path)).collect()]
+    assert rows == [("11545-2011-00007", "홍길동", 2, 1, ""), ("11545-2011-00008", "뷁뷁", None, 2, "2020-1")]
+
+
+def test_conform_types_lenient_and_strict(spark):
+    import pytest
+    from pyspark.sql import types as T
+    from roomflow.sources.tables import conform_types
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    df = spark.createDataFrame([("12",), ("x",)], "a string")
+    assert [tuple(r) for r in conform_types(df, schema).collect()] == [(12, None), (None, None)]
+    with pytest.raises(Exception):
+        conform_types(df, schema, strict=True).collect()

@@ -119,3 +119,14 @@ def test_serving_one_row_per_room(spark, small_dir):
     out = jobs.publish_serving_listings(spark, small_dir)
     assert out.count() == out.select("room_id").distinct().count()
     assert out.where(F.col("status").isNotNull()).count() == 0
+
+
+def test_unmatched_agents_as_third_status(spark):
+    clean = spark.createDataFrame([("r1", "a"), ("r2", "b")],
+                                  "registration_number string, agent_name string")
+    register = spark.createDataFrame([("r2", "b", 4, "C")],
+                                     "registration_number string, agent_name string, agent_code int, "
+                                     "certificate_number string")
+    got = {r.certificate_status: r.property_count
+           for r in marts.listings_by_certificate(clean, register, unmatched_status="미등록").collect()}
+    assert got == {"미인증": 1, "미등록": 1}
