@@ -30,11 +30,6 @@ def _item(field: str) -> Column:
     return F.col("_j.item").getItem(field)
 
 
-def _sub(obj: str, path: str, ddl: str) -> Column:
-    """Typed field of a nested item object given as raw JSON text."""
-    return F.from_json(_item(obj), f"struct<`{path}`: {ddl}>").getField(path)
-
-
 def parsed_fetches(room_payloads: DataFrame) -> DataFrame:
     """Every fetch with its parsed payload (``_j``) and item id (NULL when unusable)."""
     j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
@@ -63,28 +58,45 @@ def latest_agents(agent_profiles: DataFrame) -> DataFrame:
                     F.col("b.user_name").alias("agent_name")))
 
 
+# Nested item objects and the typed fields read from each (one parse per object).
+NESTED_OBJECTS = {
+    "floor": "struct<floor: string>",
+    "area": "struct<`전용면적M2`: double>",
+    "price": "struct<deposit: bigint, rent: bigint>",
+    "manageCost": "struct<amount: double>",
+    "location": "struct<lat: double, lng: double>",
+    "addressOrigin": "struct<localText: string>",
+}
+
+
 def fetch_rows(usable: DataFrame) -> DataFrame:
-    """Listing fields of usable fetches (before choosing one fetch per item)."""
+    """Listing fields of usable fetches (before choosing one fetch per item).
+
+    Each nested object is parsed once into a struct column; the listing
+    fields are then plain field reads.
+    """
+    objects = usable.select(
+        "fetch_id", "fetched_at", "_item_id", "_j",
+        *[F.from_json(_item(name), ddl).alias(f"_o_{name}") for name, ddl in NESTED_OBJECTS.items()])
     room_id = F.col("_item_id").cast("string")
     has_jibun = F.map_contains_key(F.col("_j.item"), "jibunAddress")
-    address = F.when(has_jibun, _item("jibunAddress")).otherwise(
-        _sub("addressOrigin", "localText", "string"))
+    address = F.when(has_jibun, _item("jibunAddress")).otherwise(F.col("_o_addressOrigin.localText"))
     service_type = _item("serviceType")
     path = lookup(service_type, SERVICE_TYPE_PATH)
-    return usable.select(
+    return objects.select(
         "fetch_id", "fetched_at",
         room_id.alias("room_id"),
         F.lit(PLATFORM_FEED_A).alias("platform"),
         service_type.alias("service_type"),
         _item("title").alias("title"),
-        _sub("floor", "floor", "string").alias("floor"),
-        _sub("area", "전용면적M2", "double").alias("area"),
-        _sub("price", "deposit", "bigint").alias("deposit"),
-        _sub("price", "rent", "bigint").alias("rent"),
-        _sub("manageCost", "amount", "double").alias("maintenance_fee"),
+        F.col("_o_floor.floor").alias("floor"),
+        F.col("_o_area").getField("전용면적M2").alias("area"),
+        F.col("_o_price.deposit").alias("deposit"),
+        F.col("_o_price.rent").alias("rent"),
+        F.col("_o_manageCost.amount").alias("maintenance_fee"),
         address.alias("address"),
-        _sub("location", "lat", "double").alias("latitude"),
-        _sub("location", "lng", "double").alias("longitude"),
+        F.col("_o_location.lat").alias("latitude"),
+        F.col("_o_location.lng").alias("longitude"),
         _item("roomDirection").alias("direction"),
         F.col("_j.agent.agentUserNo").alias("agent_user_no"),
         F.concat(F.lit(FEED_A_LINK_PREFIX), path, F.lit("/"), room_id).alias("property_link"),
