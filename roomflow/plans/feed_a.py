@@ -123,8 +123,11 @@ def reject_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """First full load: live, open, accepted items with facilities, as the listing table."""
     t = Inputs(spark, data_dir)
+    # The parsed fetches feed both the facility look-up and the output rows;
+    # checkpointing them once keeps the JSON parse to a single pass.
+    fresh = _live_fresh(t).checkpoint()
     table = VersionedTable.named(spark, LISTING_TABLE)
-    table.replace(sync.initial_load(_live_fresh(t), t.places))
+    table.replace(sync.initial_load(fresh, t.places))
     return table.read()
 
 
@@ -151,7 +154,9 @@ def daily_sync_feed_a(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
     labels = sync.sync_labels(current, live, t.sold_status, as_of, days)
     KeyedAppendTable.named(spark, LABEL_TABLE, "run_date").append(
         labels.withColumn("run_date", F.lit(as_of)))
-    fresh = sync.live_fresh(_fresh_open(t), live)
+    # Survivors, new rooms and their facility look-up all read the parsed
+    # fetches; a checkpoint keeps the JSON parse to one pass.
+    fresh = sync.live_fresh(_fresh_open(t), live).checkpoint()
     empty = fresh.limit(1).count() == 0
     table = VersionedTable.named(spark, LISTING_TABLE)
     table.replace(sync.next_listing_table(current, fresh, t.places, empty))
