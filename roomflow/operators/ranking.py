@@ -15,15 +15,17 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = False,
             ranges: int = 64) -> DataFrame:
     """``df`` plus ``out`` = 1 + number of rows with a strictly smaller value
     (strictly larger when ``descending``). Rows with a NULL value get NULL."""
     # The per-value counts are read three times, so they are checkpointed once.
-    counts = (df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_k", (-F.col("_v")) if descending else F.col("_v"))).checkpoint()
+    counts = checkpointed(df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v"))
+                          .agg(F.count(F.lit(1)).alias("_n"))
+                          .withColumn("_k", (-F.col("_v")) if descending else F.col("_v")))
     bounds = sorted(set(counts.approxQuantile("_k", [i / ranges for i in range(1, ranges)], 0.001)))
     bucket = F.lit(0)
     for b in bounds:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scoring import amenity_points, monthly_cost, price_key
+from ..session import checkpointed
 from .ranking import rank_by
 
 # Slider ends of the search form: a limit at the end means no limit.
@@ -62,10 +63,10 @@ def score_recommendations(searched: DataFrame) -> DataFrame:
     The scored rows feed two ranks, so they are checkpointed once to the
     session's checkpoint folder instead of being recomputed from the merge.
     """
-    rows = (searched.where(F.col("deposit").isNotNull() & F.col("rent").isNotNull())
-            .select("room_id", "platform", "title", "address",
-                    monthly_cost().alias("monthly_cost"), price_key().alias("_price"),
-                    amenity_points().alias("points"))).checkpoint()
+    rows = checkpointed(searched.where(F.col("deposit").isNotNull() & F.col("rent").isNotNull())
+                        .select("room_id", "platform", "title", "address",
+                                monthly_cost().alias("monthly_cost"), price_key().alias("_price"),
+                                amenity_points().alias("points")))
     ranked = rank_by(rows, "points", "amenity_score")
     ranked = rank_by(ranked, "_price", "price_score", descending=True)
     return ranked.withColumn("score", 3 * F.col("price_score") + 2 * F.col("amenity_score"))

@@ -19,6 +19,7 @@ from ..operators.nearby import nearby_facilities as _nearby_facilities
 from ..settings import RUN_DATE, STALE_DAYS
 from ..sources import feed_a
 from ..sources.sinks import KeyedAppendTable, VersionedTable
+from ..session import checkpointed
 from ..sources.tables import Inputs
 
 LISTING_TABLE = "feed_a_listings"
@@ -125,7 +126,7 @@ def initial_load_feed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     # The parsed fetches feed both the facility look-up and the output rows;
     # checkpointing them once keeps the JSON parse to a single pass.
-    fresh = _live_fresh(t).checkpoint()
+    fresh = checkpointed(_live_fresh(t))
     table = VersionedTable.named(spark, LISTING_TABLE)
     table.replace(sync.initial_load(fresh, t.places))
     return table.read()
@@ -156,7 +157,7 @@ def daily_sync_feed_a(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
         labels.withColumn("run_date", F.lit(as_of)))
     # Survivors, new rooms and their facility look-up all read the parsed
     # fetches; a checkpoint keeps the JSON parse to one pass.
-    fresh = sync.live_fresh(_fresh_open(t), live).checkpoint()
+    fresh = checkpointed(sync.live_fresh(_fresh_open(t), live))
     empty = fresh.limit(1).count() == 0
     table = VersionedTable.named(spark, LISTING_TABLE)
     table.replace(sync.next_listing_table(current, fresh, t.places, empty))

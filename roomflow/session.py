@@ -106,3 +106,13 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "true")
+
+
+def checkpointed(df):
+    """``df`` materialised by a reliable checkpoint in the session's checkpoint folder.
+
+    Cuts the lineage of a result that later steps read more than once; it
+    survives the loss of executors, unlike a local checkpoint or a cache.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
