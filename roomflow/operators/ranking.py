@@ -19,13 +19,20 @@ from ..session import checkpointed
 
 
 def rank_by(df: DataFrame, value: str, out: str, descending: bool = False,
-            ranges: int = 64) -> DataFrame:
+            ranges: int | None = None, values_per_range: int = 100_000) -> DataFrame:
     """``df`` plus ``out`` = 1 + number of rows with a strictly smaller value
-    (strictly larger when ``descending``). Rows with a NULL value get NULL."""
+    (strictly larger when ``descending``). Rows with a NULL value get NULL.
+
+    ``ranges`` defaults to enough value ranges for about ``values_per_range``
+    distinct values each (at least 8, at most 4,096), so each range's running
+    sum stays one modest task however many distinct values there are.
+    """
     # The per-value counts are read three times, so they are checkpointed once.
     counts = checkpointed(df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v"))
                           .agg(F.count(F.lit(1)).alias("_n"))
                           .withColumn("_k", (-F.col("_v")) if descending else F.col("_v")))
+    if ranges is None:
+        ranges = max(8, min(4096, counts.count() // values_per_range + 1))
     bounds = sorted(set(counts.approxQuantile("_k", [i / ranges for i in range(1, ranges)], 0.001)))
     bucket = F.lit(0)
     for b in bounds:

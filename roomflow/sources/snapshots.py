@@ -39,12 +39,14 @@ def read_snapshot(snapshots: DataFrame, day: dt.date | str | None = None,
     The date becomes a literal filter, so Parquet statistics or the partition
     layout skip every other day.
     """
-    if day is None:
+    latest = day is None
+    if latest:
         day = latest_snapshot_date(snapshots)
     elif isinstance(day, str):
         day = dt.date.fromisoformat(day)
     rows = snapshots.where(F.col("snapshot_date") == F.lit(day))
-    if check and rows.limit(1).count() == 0:
+    # The latest date is read from the rows themselves, so only a requested date needs a check.
+    if check and not latest and rows.limit(1).count() == 0:
         raise ValueError(f"no snapshot for {day}")
     return rows
 

@@ -152,3 +152,21 @@ def test_skipped_fetches_are_counted(spark, mid_dir):
     assert counts.skipped_http == reasons["http"]
     assert counts.skipped_empty == reasons["empty"]
     assert counts.skipped_malformed == reasons["malformed"]
+
+
+def test_split_spreads_copies_of_a_hot_row(spark):
+    rows = [("hot", 1)] * 3000 + [(f"r{i}", i % 2) for i in range(6000)]
+    df = spark.createDataFrame(rows, "room_id string, status int").repartition(8)
+    sides = Counter(r.split for r in m.split_train_test(df).collect())
+    share = sides["test"] / sum(sides.values())
+    assert abs(share - 0.2) <= 0.02
+
+
+def test_missing_snapshot_date_fails(spark, small_dir):
+    import datetime as dt
+    import pytest
+    from roomflow.sources.snapshots import read_snapshot
+    snaps = Inputs(spark, small_dir).feed_b_snapshots
+    with pytest.raises(ValueError):
+        read_snapshot(snaps, dt.date(2020, 1, 1))
+    assert read_snapshot(snaps, "2027-01-04").count() == read_snapshot(snaps).count()
