@@ -8,6 +8,7 @@ previous day. Jobs that change a table write a new version of it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,15 +150,20 @@ def daily_sync_feed_a(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
 
     Labels are appended first (a rerun replaces the run date's rows); the
     stale test therefore sees the stored update times before any refresh.
+    The label append and the parse of the day's fetches are independent, so
+    they run as two concurrent jobs; the table is replaced once both are done.
     """
     t = Inputs(spark, data_dir)
     current, live = t.stored_rooms, _live(t)
     labels = sync.sync_labels(current, live, t.sold_status, as_of, days)
-    KeyedAppendTable.named(spark, LABEL_TABLE, "run_date").append(
-        labels.withColumn("run_date", F.lit(as_of)))
-    # Survivors, new rooms and their facility look-up all read the parsed
-    # fetches; a checkpoint keeps the JSON parse to one pass.
-    fresh = checkpointed(sync.live_fresh(_fresh_open(t), live))
+    label_table = KeyedAppendTable.named(spark, LABEL_TABLE, "run_date")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        appended = pool.submit(label_table.append, labels.withColumn("run_date", F.lit(as_of)))
+        # Survivors, new rooms and their facility look-up all read the parsed
+        # fetches; a checkpoint keeps the JSON parse to one pass.
+        parsed = pool.submit(checkpointed, sync.live_fresh(_fresh_open(t), live))
+        appended.result()
+        fresh = parsed.result()
     empty = fresh.limit(1).count() == 0
     table = VersionedTable.named(spark, LISTING_TABLE)
     table.replace(sync.next_listing_table(current, fresh, t.places, empty))

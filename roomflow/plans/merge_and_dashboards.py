@@ -6,6 +6,8 @@ listing table and the dashboards derive from it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +92,14 @@ DASHBOARDS = (
 )
 
 
-def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_dashboards(spark: SparkSession, data_dir: str, parallel: int = 6) -> DataFrame:
     """Rebuild the six dashboard tables from one materialised clean table.
 
     The clean table is written once and read back, which cuts the merge's
-    lineage; the six aggregates then scan it. Returns one row per dashboard
-    table with its row count and the version folder written.
+    lineage; the six aggregates then scan it. They are independent small
+    jobs, so they are submitted together from ``parallel`` threads and share
+    the cluster instead of queueing one after another. Returns one row per
+    dashboard table with its row count and the version folder written.
     """
     t = Inputs(spark, data_dir)
     clean_table = VersionedTable.named(spark, "clean_listings")
@@ -110,13 +114,17 @@ def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
         "listings_by_certificate": lambda: marts.listings_by_certificate(clean, register),
         "uncertified_agents": lambda: marts.uncertified_agents(clean, register),
     }
-    written = []
-    for name in DASHBOARDS:
+
+    def build(name: str):
         table = VersionedTable.named(spark, f"dashboard_{name}")
         path = table.replace(builders[name]())
-        written.append((name, path))
-    clean.unpersist()
-    summary = [(name, spark.read.parquet(path).count(), path) for name, path in written]
+        return name, spark.read.parquet(path).count(), path
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            summary = list(pool.map(build, DASHBOARDS))
+    finally:
+        clean.unpersist()
     return spark.createDataFrame(summary, "table string, rows long, path string")
 
 
