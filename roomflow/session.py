@@ -16,10 +16,15 @@ from pyspark.sql import SparkSession
 WAREHOUSE_KEY = "roomflow.warehouse.dir"
 
 # Settings a job of this library expects: adaptive execution coalesces small
-# shuffles and splits skewed join partitions at run time.
+# shuffle partitions to about 128 MB each (by size, not to keep every core
+# busy with tiny tasks) and splits skewed join partitions at run time. Set
+# spark.sql.shuffle.partitions high enough for the largest shuffle (at 100 TB
+# of input, tens of thousands); AQE shrinks it where the data is smaller.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
