@@ -111,3 +111,20 @@ def test_conform_types_lenient_and_strict(spark):
     assert [tuple(r) for r in conform_types(df, schema).collect()] == [(12, None), (None, None)]
     with pytest.raises(Exception):
         conform_types(df, schema, strict=True).collect()
+
+
+def test_strict_page_parse_fails_on_bad_numbers(spark):
+    import datetime as dt
+    import json
+    import pytest
+    from roomflow.sources.feed_b import parse_pages
+    body = json.dumps({"result": {"roomList": [
+        {"id": "a", "priceTitle": "500/45", "roomDesc": "3층, 19.8m², 관리비 7만", "imgUrlList": []},
+        {"id": "b", "priceTitle": "500/xx", "roomDesc": "3층, 19.8㎡, 관리비 7만", "imgUrlList": []}]}})
+    pages = spark.createDataFrame([(dt.date(2027, 1, 5), 1, dt.datetime(2027, 1, 5), body)],
+                                  "snapshot_date date, page long, fetched_at timestamp_ntz, body string")
+    lenient = {r.room_id: (r.rent, r.area) for r in parse_pages(pages).collect()}
+    assert lenient == {"a": (45, 19.8), "b": (None, None)}
+    with pytest.raises(ValueError):
+        parse_pages(pages, strict=True)
+    assert parse_pages(pages, start=2).count() == 0
