@@ -1,9 +1,10 @@
 """Streaming jobs over the landed fetch and page tables, each a function of (spark, data_dir).
 
 Each job runs its stream until everything available has been processed,
-then returns the maintained table. State and checkpoints live in the
-warehouse, keyed by the source folder, so a second run resumes from the
-checkpoint and only picks up files that landed since.
+then writes the resolved latest state as a new version of the state table
+and returns it. State and checkpoints live in the warehouse, keyed by the
+source folder, so a second run resumes from the checkpoint and only picks up
+files that landed since.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import warehouse_dir
 from ..sources.tables import Inputs, table_path
-from ..streaming.pages import latest_page_rows, stream_page_rows
+from ..streaming.pages import KEYS, latest_page_rows, stream_page_rows
 from ..streaming.payloads import latest_items, stream_latest_items
+from ..streaming.upsert import compact
 
 
 def _stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -29,7 +31,7 @@ def stream_room_payloads_latest(spark: SparkSession, data_dir: str) -> DataFrame
     query = stream_latest_items(spark, data_dir, Inputs(spark, data_dir).agent_profiles,
                                 root, f"{root}/checkpoint", file_pattern="room_payloads*.parquet")
     query.awaitTermination()
-    return latest_items(spark, root)
+    return compact(spark, root, ["room_id"]).select(*latest_items(spark, root).columns)
 
 
 def stream_feed_b_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +40,4 @@ def stream_feed_b_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     query = stream_page_rows(spark, data_dir, root, f"{root}/checkpoint",
                              file_pattern="feed_b_pages*.parquet")
     query.awaitTermination()
-    return latest_page_rows(spark, root)
+    return compact(spark, root, KEYS).select(*latest_page_rows(spark, root).columns)
