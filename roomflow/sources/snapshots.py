@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from .sinks import VersionedTable
 
 
-def snapshot_dates(snapshots: DataFrame) -> list[dt.date]:
-    """Distinct snapshot dates present, ascending (one value per day, so small)."""
-    rows = snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()
-    return [r[0] for r in rows]
-
-
 def latest_snapshot_date(snapshots: DataFrame) -> dt.date:
     """Newest snapshot date present; on a date-partitioned table only metadata is read."""
     latest = snapshots.agg(F.max("snapshot_date")).first()[0]

@@ -56,3 +56,13 @@ def test_snapshot_rerun_replaces_that_day_only(spark):
     counts = {r.snapshot_date: r["count"] for r in spark.read.parquet(root).groupBy("snapshot_date").count().collect()}
     assert counts == {d1: 3, d2: 2}
     assert latest.read().count() == 2
+
+
+def test_scan_table_reads_the_current_version(spark):
+    from roomflow.sources.sinks import scan_table
+    root = tempfile.mkdtemp(prefix="scan-")
+    table = VersionedTable(spark, root)
+    table.replace(spark.range(4).withColumn("x", F.col("id") * 2))
+    table.replace(spark.range(6).withColumn("x", F.col("id") * 3))
+    out = scan_table(spark, root, columns=["x"])
+    assert out.columns == ["x"] and sorted(r.x for r in out.collect()) == [0, 3, 6, 9, 12, 15]
