@@ -1,13 +1,19 @@
 """Table sinks: versioned replacement, keyed appends, CSV export and serving loads.
 
 Parquet folders cannot be updated in place, and overwriting a folder that a
-plan is still reading deletes its input first. So a replaced table is written
-as a new version folder ``<root>/v=<n>`` and becomes current only once Spark's
-job commit has written its ``_SUCCESS`` marker; readers always open the newest
-committed version and never see a partial table. Appends that must be
-repeatable (label events, accuracy runs) go to a table partitioned by their
-run key and use dynamic partition overwrite, so a rerun replaces only its own
-rows. Old versions are kept; retention is left to the storage's own policy.
+plan is still reading deletes its input first. So every write goes to a new
+folder and nothing already written is deleted:
+
+- a replaced table is written as a new version folder ``<root>/v=<n>`` and
+  becomes current once Spark's job commit has written its ``_SUCCESS`` marker;
+  readers always open the newest committed version and never see a partial
+  table;
+- a keyed table (label events per run date, accuracy per training date,
+  snapshots per day) keeps one such versioned folder per key value,
+  ``<root>/<key>=<value>/v=<n>``, so a rerun for a key replaces only that
+  key's rows and readers take the newest version of every key.
+
+Old versions are kept; retention is left to the storage's own policy.
 """
 
 from __future__ import annotations
@@ -31,8 +37,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
-    """Version numbers under ``root``; only those whose job committed, by default."""
+def _versions(spark: SparkSession, root: str, committed: bool = True,
+              marker: str = "_SUCCESS") -> list[int]:
+    """Version numbers under ``root``; only those holding ``marker`` (committed), by default."""
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -41,7 +48,7 @@ def _versions(spark: SparkSession, root: str, committed: bool = True) -> list[in
         m = _VERSION.match(status.getPath().getName())
         if not (m and status.isDirectory()):
             continue
-        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
             continue
         found.append(int(m.group(1)))
     return sorted(found)
@@ -52,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark_committed(spark: SparkSession, folder: str, marker: str = "_COMMITTED") -> None:
+    """Create an empty marker file in ``folder`` once everything in it is written."""
+    fs, hpath, jvm = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, marker), False).close()
+
+
 def table_root(spark: SparkSession, name: str) -> str:
     """Folder of the named table inside the session's warehouse."""
     return f"{warehouse_dir(spark)}/tables/{name}"
@@ -60,26 +73,31 @@ def table_root(spark: SparkSession, name: str) -> str:
 class VersionedTable:
     """A table replaced in one step by writing a new version folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, marker: str = "_SUCCESS"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.marker = marker
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> "VersionedTable":
         return cls(spark, table_root(spark, name))
 
     def current_path(self) -> str | None:
-        versions = _versions(self.spark, self.root)
+        versions = _versions(self.spark, self.root, marker=self.marker)
         return f"{self.root}/v={versions[-1]:08d}" if versions else None
 
     def exists(self) -> bool:
         return self.current_path() is not None
 
+    def next_path(self) -> str:
+        """Folder of the next version; numbered past every folder, committed or not,
+        so a failed attempt is never reused."""
+        versions = _versions(self.spark, self.root, committed=False)
+        return f"{self.root}/v={(versions[-1] + 1 if versions else 1):08d}"
+
     def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version; it becomes current when the job commits."""
-        # Number past every folder, committed or not, so a failed attempt is never reused.
-        versions = _versions(self.spark, self.root, committed=False)
-        path = f"{self.root}/v={(versions[-1] + 1 if versions else 1):08d}"
+        path = self.next_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -93,8 +111,17 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
+def _key_text(value) -> str:
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
 class KeyedAppendTable:
-    """An append-only table partitioned by a run key; a rerun replaces its own partition."""
+    """Rows grouped by a run key; appending a key again replaces that key's rows.
+
+    Each key value has its own versioned folder, so a rerun writes a newer
+    version of its key and leaves every other key (and every older file) as
+    it was. An append holds the rows of one run, so it has few key values.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
@@ -105,34 +132,63 @@ class KeyedAppendTable:
     def named(cls, spark: SparkSession, name: str, key: str) -> "KeyedAppendTable":
         return cls(spark, table_root(spark, name), key)
 
+    def _key_table(self, value) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{self.key}={_key_text(value)}")
+
     def append(self, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.key).parquet(self.root))
+        values = [r[0] for r in df.select(self.key).distinct().collect()]
+        for value in values:
+            self._key_table(value).replace(df.where(F.col(self.key) == F.lit(value)).drop(self.key))
+
+    def current_paths(self) -> list[str]:
+        fs, hroot, _ = _fs(self.spark, self.root)
+        if not fs.exists(hroot):
+            return []
+        paths = []
+        prefix = f"{self.key}="
+        for status in fs.listStatus(hroot):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                current = VersionedTable(self.spark, f"{self.root}/{name}").current_path()
+                if current:
+                    paths.append(current)
+        return sorted(paths)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+        """The newest version of every key, with the key as a column."""
+        paths = self.current_paths()
+        if not paths:
+            raise FileNotFoundError(f"no committed rows in table {self.root}")
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
+        return bool(self.current_paths())
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, root: str, single_file: bool = False) -> str:
     """CSV export with a header that reads back exactly (see :func:`read_csv_export`).
 
-    Quotes are doubled, fields with line feeds are quoted, NULL is written as
-    ``\\N`` and '' as a quoted empty field, so the two stay distinct. ``single_file`` writes one file, which
-    funnels the whole export through one task; use it only where a consumer
-    needs one file.
+    Each export is a new version folder under ``root`` and replaces the
+    previous one for readers. Quotes are doubled, fields with line feeds are
+    quoted, NULL is written as ``\\N`` and '' as a quoted empty field, so the
+    two stay distinct. ``single_file`` writes one file, which funnels the whole
+    export through one task; use it only where a consumer needs one file.
+    Returns the folder written.
     """
+    path = VersionedTable(df.sparkSession, root).next_path()
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+    (out.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("emptyValue", '""').option("nullValue", CSV_NULL)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    return path
 
 
-def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by :func:`export_csv` with its declared schema."""
+def read_csv_export(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Read back the current export under ``root`` with its declared schema."""
+    path = VersionedTable(spark, root).current_path()
+    if path is None:
+        raise FileNotFoundError(f"no committed export under {root}")
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", True).option("emptyValue", "").option("nullValue", CSV_NULL)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sinks import VersionedTable
+from .sinks import KeyedAppendTable, VersionedTable
 
 
 def latest_snapshot_date(snapshots: DataFrame) -> dt.date:
@@ -46,16 +46,21 @@ def read_snapshot(snapshots: DataFrame, day: dt.date | str | None = None,
 
 
 def write_snapshot(df: DataFrame, root: str, latest: VersionedTable | None = None) -> None:
-    """Write the day's rows as its ``snapshot_date`` partition under ``root``.
+    """Write the day's rows as a new version of their ``snapshot_date`` under ``root``.
 
-    Dynamic partition overwrite replaces only the days present in ``df``, so a
-    rerun replaces that day. ``latest``, when given, receives a copy of the
-    day as a new version: the latest snapshot without a date filter.
+    Each day keeps its own versioned folder, so a rerun replaces that day
+    only. ``latest``, when given, receives a copy of the newest day written as
+    a new version: the latest snapshot without a date filter.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(root))
+    table = KeyedAppendTable(df.sparkSession, root, "snapshot_date")
+    table.append(df)
     if latest is not None:
         days = [r[0] for r in df.select("snapshot_date").distinct().collect()]
         newest = max(days)
-        reread = df.sparkSession.read.parquet(root).where(F.col("snapshot_date") == F.lit(newest))
+        reread = table.read().where(F.col("snapshot_date") == F.lit(newest))
         latest.replace(reread.select(*df.columns))
+
+
+def read_written_snapshots(spark, root: str) -> DataFrame:
+    """Every day written by :func:`write_snapshot` under ``root``, newest version of each."""
+    return KeyedAppendTable(spark, root, "snapshot_date").read()

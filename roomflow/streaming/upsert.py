@@ -2,12 +2,13 @@
 
 A streaming aggregation keeps, per key, the winning record seen so far in
 Spark's fault-tolerant state store, and emits in ``update`` mode only the
-keys a micro-batch changed. Each micro-batch is written by ``foreachBatch``
-into the change log ``<root>/changes/batch_id=<n>`` with dynamic partition
-overwrite, so a batch replayed after a failure replaces its own rows and
-nothing is counted twice. The current table is the newest change per key
-(:func:`read_latest`); :func:`compact` writes it out as a plain table version.
-Restarting from the checkpoint resumes after the last committed batch.
+keys a micro-batch changed. Each micro-batch is appended by ``foreachBatch``
+to the change log ``<root>/changes/batch_id=<n>``. A batch replayed after a
+failure writes the same rows again under the same batch id, and the current
+table, the newest change per key (:func:`read_latest`), is unchanged by such
+copies, so nothing is counted twice. :func:`compact` writes the current table
+out as a plain table version. Restarting from the checkpoint resumes after
+the last committed batch.
 """
 
 from __future__ import annotations
@@ -44,8 +45,7 @@ def start_upsert_stream(updates: DataFrame, root: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         (out.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(changes))
+         .write.mode("append").partitionBy("batch_id").parquet(changes))
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

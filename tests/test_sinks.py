@@ -53,7 +53,9 @@ def test_snapshot_rerun_replaces_that_day_only(spark):
     write_snapshot(spark.range(5).withColumn("snapshot_date", F.lit(d2)), root)
     latest = VersionedTable(spark, f"{root}-latest")
     write_snapshot(spark.range(2).withColumn("snapshot_date", F.lit(d2)), root, latest=latest)
-    counts = {r.snapshot_date: r["count"] for r in spark.read.parquet(root).groupBy("snapshot_date").count().collect()}
+    from roomflow.sources.snapshots import read_written_snapshots
+    counts = {r.snapshot_date: r["count"]
+              for r in read_written_snapshots(spark, root).groupBy("snapshot_date").count().collect()}
     assert counts == {d1: 3, d2: 2}
     assert latest.read().count() == 2
 
