@@ -139,7 +139,7 @@ def daily_sync_labels(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
     t = Inputs(spark, data_dir)
     labels = sync.sync_labels(t.stored_rooms, _live(t), t.sold_status, as_of, days)
     table = KeyedAppendTable.named(spark, LABEL_TABLE, "run_date")
-    table.append(labels.withColumn("run_date", F.lit(as_of)))
+    table.append(labels.withColumn("run_date", F.lit(as_of)), key_value=as_of)
     return (table.read().where(F.col("run_date") == F.lit(as_of)).drop("run_date")
             .select(*labels.columns))
 
@@ -158,7 +158,8 @@ def daily_sync_feed_a(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_D
     labels = sync.sync_labels(current, live, t.sold_status, as_of, days)
     label_table = KeyedAppendTable.named(spark, LABEL_TABLE, "run_date")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        appended = pool.submit(label_table.append, labels.withColumn("run_date", F.lit(as_of)))
+        appended = pool.submit(label_table.append, labels.withColumn("run_date", F.lit(as_of)),
+                               as_of)
         # Survivors, new rooms and their facility look-up all read the parsed
         # fetches; a checkpoint keeps the JSON parse to one pass.
         parsed = pool.submit(checkpointed, sync.live_fresh(_fresh_open(t), live))

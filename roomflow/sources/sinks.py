@@ -135,8 +135,14 @@ class KeyedAppendTable:
     def _key_table(self, value) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{self.key}={_key_text(value)}")
 
-    def append(self, df: DataFrame) -> None:
-        values = [r[0] for r in df.select(self.key).distinct().collect()]
+    def append(self, df: DataFrame, key_value=None) -> None:
+        """Write ``df``'s rows as the newest version of each key value they hold.
+
+        Pass ``key_value`` when the rows hold one known value, which saves the
+        job that finds the distinct values.
+        """
+        values = ([key_value] if key_value is not None
+                  else [r[0] for r in df.select(self.key).distinct().collect()])
         for value in values:
             self._key_table(value).replace(df.where(F.col(self.key) == F.lit(value)).drop(self.key))
 

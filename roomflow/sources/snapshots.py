@@ -45,17 +45,20 @@ def read_snapshot(snapshots: DataFrame, day: dt.date | str | None = None,
     return rows
 
 
-def write_snapshot(df: DataFrame, root: str, latest: VersionedTable | None = None) -> None:
+def write_snapshot(df: DataFrame, root: str, latest: VersionedTable | None = None,
+                   day: dt.date | None = None) -> None:
     """Write the day's rows as a new version of their ``snapshot_date`` under ``root``.
 
     Each day keeps its own versioned folder, so a rerun replaces that day
     only. ``latest``, when given, receives a copy of the newest day written as
-    a new version: the latest snapshot without a date filter.
+    a new version: the latest snapshot without a date filter. ``day``, when
+    the rows hold that one date, saves the job that finds their dates.
     """
     table = KeyedAppendTable(df.sparkSession, root, "snapshot_date")
-    table.append(df)
+    table.append(df, key_value=day)
     if latest is not None:
-        days = [r[0] for r in df.select("snapshot_date").distinct().collect()]
+        days = [day] if day is not None else [
+            r[0] for r in df.select("snapshot_date").distinct().collect()]
         newest = max(days)
         reread = table.read().where(F.col("snapshot_date") == F.lit(newest))
         latest.replace(reread.select(*df.columns))
