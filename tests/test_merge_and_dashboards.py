@@ -130,3 +130,13 @@ def test_unmatched_agents_as_third_status(spark):
     got = {r.certificate_status: r.property_count
            for r in marts.listings_by_certificate(clean, register, unmatched_status="미등록").collect()}
     assert got == {"미인증": 1, "미등록": 1}
+
+
+def test_dashboard_refresh_equals_the_single_dashboards(spark, mid_dir):
+    summary = {r.table: r for r in jobs.refresh_dashboards(spark, mid_dir).collect()}
+    assert set(summary) == set(jobs.DASHBOARDS)
+    for name in jobs.DASHBOARDS:
+        written = spark.read.parquet(summary[name].path)
+        single = getattr(dash, name)(spark, mid_dir)
+        assert written.count() == summary[name].rows
+        assert written.exceptAll(single).count() == 0 and single.exceptAll(written).count() == 0
