@@ -137,6 +137,6 @@ def test_dashboard_refresh_equals_the_single_dashboards(spark, mid_dir):
     assert set(summary) == set(jobs.DASHBOARDS)
     for name in jobs.DASHBOARDS:
         written = spark.read.parquet(summary[name].path)
-        single = getattr(dash, name)(spark, mid_dir)
+        single = getattr(jobs, name)(spark, mid_dir)
         assert written.count() == summary[name].rows
         assert written.exceptAll(single).count() == 0 and single.exceptAll(written).count() == 0
