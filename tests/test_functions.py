@@ -128,3 +128,9 @@ def test_strict_page_parse_fails_on_bad_numbers(spark):
     with pytest.raises(ValueError):
         parse_pages(pages, strict=True)
     assert parse_pages(pages, start=2).count() == 0
+
+
+def test_oversized_price_gives_null(spark):
+    df = spark.createDataFrame([("99999999999999999999억/50",), ("9999999999999999억/5",)], "t string")
+    got = [r[0] for r in df.select(price_deposit("t")).collect()]
+    assert got == [None, None]
