@@ -15,8 +15,11 @@ def monthly_cost(deposit: str = "deposit", rent: str = "rent") -> Column:
 
 
 def price_key(deposit: str = "deposit", rent: str = "rent") -> Column:
-    """``deposit + 240 * rent``: an exact integer that orders like :func:`monthly_cost`."""
-    return F.col(deposit) + F.lit(DEPOSIT_MONTHS) * F.col(rent)
+    """``deposit + 240 * rent``: an exact integer that orders like :func:`monthly_cost`.
+
+    NULL, not a failed job, when the sum does not fit in a long.
+    """
+    return F.try_add(F.col(deposit), F.try_multiply(F.lit(DEPOSIT_MONTHS).cast("long"), F.col(rent)))
 
 
 def _bands(c: Column, bands) -> Column:
