@@ -134,3 +134,53 @@ def test_oversized_price_gives_null(spark):
     df = spark.createDataFrame([("99999999999999999999억/50",), ("9999999999999999억/5",)], "t string")
     got = [r[0] for r in df.select(price_deposit("t")).collect()]
     assert got == [None, None]
+
+
+def _deposit_rule(title):
+    import re
+    if title is None or "/" not in title:
+        return None
+    left = title.split("/", 1)[0] + "만"
+    return sum(int(m.group(1)) * (10_000 if m.group(2) == "억" else 1)
+               for m in re.finditer(r"([0-9]+)(억|만)", left))
+
+
+def _rent_rule(title):
+    if title is None or "/" not in title:
+        return None
+    right = title.split("/", 1)[1].strip(" ")
+    return int(right) if right.isascii() and right.lstrip("+-").isdigit() else None
+
+
+def test_price_rules_on_random_titles(spark):
+    import random
+    rng = random.Random(5)
+    alphabet = "0123456789억만/,  a"
+    titles = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    titles += ["500/45", "1억5000/70", "2억/30", "1,000/50", "/", "억/만", "007/08"]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = df.select("t", price_deposit("t").alias("d"), price_rent("t").alias("r")).collect()
+    for row in got:
+        assert row.d == _deposit_rule(row.t), row.t
+        assert row.r == _rent_rule(row.t), row.t
+
+
+def test_description_rules_on_random_texts(spark):
+    import random
+    import re
+    rng = random.Random(6)
+    pieces = ["3층", " 반지층 ", "19.8m²", " 20m² ", "19.8㎡", "관리비 7만", "관리비 없음", "7.5만", "", " ", "x"]
+    descs = [", ".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    df = spark.createDataFrame([(d,) for d in descs], "t string")
+    rows = df.select("t", desc_floor("t").alias("f"), desc_area("t").alias("a"),
+                     desc_fee("t").alias("m")).collect()
+    for row in rows:
+        parts = row.t.split(",")
+        assert row.f == re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", parts[0])
+        area = None
+        if len(parts) > 1:
+            text = parts[1].strip(" ").replace("m²", "").strip(" ")
+            area = float(text) if re.fullmatch(r"[0-9]+(\.[0-9]*)?", text) else None
+        assert row.a == area, row.t
+        fee = re.search(r"[0-9]+", parts[2]) if len(parts) > 2 else None
+        assert row.m == (int(fee.group(0)) if fee else 0), row.t
