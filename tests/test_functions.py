@@ -184,3 +184,39 @@ def test_description_rules_on_random_texts(spark):
         assert row.a == area, row.t
         fee = re.search(r"[0-9]+", parts[2]) if len(parts) > 2 else None
         assert row.m == (int(fee.group(0)) if fee else 0), row.t
+
+
+def test_district_and_floor_rules_on_random_texts(spark):
+    import random
+    import re
+    from roomflow.functions.text import assign_district, label_floor
+    from roomflow.settings import DISTRICTS
+    rng = random.Random(7)
+    words = list(DISTRICTS) + ["서울시", "인천광역시", "분당구", "동", " ", "중", "구"]
+    addresses = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 4))) for _ in range(300)]
+    floors = ["3", "3층", "12", "반지층", "옥탑", "옥탑방", "고층", "중층", "저층", "B1", "0", "4\n", " 5", "15층"]
+    rows = [(a, rng.choice(floors + [None])) for a in addresses]
+    df = spark.createDataFrame(rows, "address string, floor string")
+    out = df.select("address", "floor", assign_district("address").alias("d"),
+                    floor_level("floor").alias("lvl"), label_floor("floor").alias("lab")).collect()
+    for r in out:
+        want = next((n for n in DISTRICTS if n in r.address), "기타")
+        assert r.d == want
+        f = r.floor
+        if f is None:
+            assert r.lvl == "기타" and r.lab is None
+            continue
+        if "옥탑" in f:
+            lvl = "옥탑"
+        elif "반지" in f:
+            lvl = "반지하"
+        elif any(c in f for c in "저중고"):
+            lvl = "기타"
+        else:
+            text = f.replace("층", "") if f.endswith("층") else f
+            n = int(text.strip()) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) else None
+            lvl = None if n is None or n < 1 else "저" if n <= 2 else "중" if n <= 14 else "고"
+        assert r.lvl == lvl, f
+        lab = ("반지하" if "반지층" in f else f + "층" if re.fullmatch(r"[0-9]+", f)
+               else "옥탑방" if f == "옥탑" else f)
+        assert r.lab == lab, f
