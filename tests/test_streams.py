@@ -60,3 +60,16 @@ def test_page_stream_with_repeated_and_late_pages(spark, small_dir):
     want = feed_b.parse_pages(read_table(spark, small_dir, "feed_b_pages"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.groupBy("snapshot_date", "room_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_replayed_batch_leaves_the_latest_state_unchanged(spark):
+    from roomflow.streaming.upsert import read_latest
+    root = tempfile.mkdtemp(prefix="changes-")
+    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("a", 5, 1)], "room_id string, v int, batch_id long")
+    rows.write.mode("append").partitionBy("batch_id").parquet(f"{root}/changes")
+    once = {r.room_id: r.v for r in read_latest(spark, root, ["room_id"]).collect()}
+    # The same batch 1 lands a second time, as after a failure between write and commit.
+    rows.where(F.col("batch_id") == 1).write.mode("append").partitionBy("batch_id").parquet(f"{root}/changes")
+    twice = read_latest(spark, root, ["room_id"])
+    assert once == {"a": 5, "b": 2}
+    assert {r.room_id: r.v for r in twice.collect()} == once and twice.count() == 2
