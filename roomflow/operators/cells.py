@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import MAX_GEOHASH_LENGTH, with_geohash
+from ..functions.geo import MAX_GEOHASH_LENGTH, valid_position, with_geohash
 
 
 def swept_cells(cell_sweeps: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def cells_of_positions(positions: DataFrame, cells: DataFrame) -> DataFrame:
     lengths = sorted(r[0] for r in cells.select("len").distinct().collect()
                      if r[0] and 1 <= r[0] <= MAX_GEOHASH_LENGTH)
     pos = (positions.select("latitude", "longitude")
-           .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct())
+           .where(valid_position()).distinct())
     if not lengths:
         return pos.select("latitude", "longitude", F.lit(None).cast("string").alias("cell")).limit(0)
     gh = F.col("_gh")

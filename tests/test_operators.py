@@ -170,3 +170,16 @@ def test_missing_snapshot_date_fails(spark, small_dir):
     with pytest.raises(ValueError):
         read_snapshot(snaps, dt.date(2020, 1, 1))
     assert read_snapshot(snaps, "2027-01-04").count() == read_snapshot(snaps).count()
+
+
+def test_nan_and_out_of_range_coordinates(spark):
+    nan, inf = float("nan"), float("inf")
+    rooms = spark.createDataFrame([("a", nan, 127.0), ("b", 37.5, inf), ("c", 37.5, 127.0), ("d", 95.0, 127.0)],
+                                  "room_id string, latitude double, longitude double")
+    places = spark.createDataFrame([(1, "cafe", 37.5, 127.0), (2, "cafe", nan, 127.0), (3, "cafe", 37.5, inf)],
+                                   "poi_id long, kind string, latitude double, longitude double")
+    got = {r.room_id: (r.cafe_count, r.nearest_cafe_distance) for r in nearby_facilities(rooms, places).collect()}
+    assert got == {"a": (0, None), "b": (0, None), "c": (1, 0), "d": (0, None)}
+    from roomflow.functions.geo import with_geohash
+    hashes = {r.room_id: r.geohash for r in with_geohash(rooms, 6).collect()}
+    assert hashes["a"] is None and hashes["b"] is None and hashes["d"] is None and hashes["c"]
