@@ -73,3 +73,17 @@ def test_replayed_batch_leaves_the_latest_state_unchanged(spark):
     twice = read_latest(spark, root, ["room_id"])
     assert once == {"a": 5, "b": 2}
     assert {r.room_id: r.v for r in twice.collect()} == once and twice.count() == 2
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, small_dir):
+    from roomflow.plans import streams
+    data_dir = tempfile.mkdtemp(prefix="folder-tables-")
+    # Copy the two tables the job reads, the fetches as a folder of part files.
+    import os
+    os.makedirs(f"{data_dir}/room_payloads.parquet")
+    _land_in_pieces(f"{small_dir}/room_payloads.parquet", f"{data_dir}/room_payloads.parquet", "part", 3, 4)
+    pq.write_table(pq.read_table(f"{small_dir}/agent_profiles.parquet"), f"{data_dir}/agent_profiles.parquet")
+    got = streams.stream_room_payloads_latest(spark, data_dir)
+    want = feed_a.parse_feed_a_payloads(read_table(spark, small_dir, "room_payloads"),
+                                        read_table(spark, small_dir, "agent_profiles"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
