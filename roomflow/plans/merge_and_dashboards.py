@@ -17,7 +17,8 @@ from ..operators.clean import CLEAN_COLUMNS, clean_listings, position_and_fee as
 from ..operators.merge import duplicate_groups, merge_feeds as _merge_feeds
 from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, table_root
 from ..sources.snapshots import read_snapshot
-from ..settings import LISTING_COLUMNS
+from ..functions.text import assign_district
+from ..settings import LISTING_COLUMNS, OTHER
 from ..sources.tables import LISTING_SCHEMA, Inputs
 
 
@@ -86,6 +87,14 @@ def approx_distinct_agents_by_district(spark: SparkSession, data_dir: str) -> Da
     return marts.distinct_agents_by_district(clean_plan(spark, data_dir))
 
 
+def listings_by_district_and_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's listings and mean rent per district of the merged listings."""
+    merged = merged_listings(spark, data_dir, ("platform", "address", "rent"))
+    districted = (merged.withColumn("district", assign_district("address"))
+                  .where(F.col("district") != OTHER))
+    return marts.listings_by_district_and_platform(districted)
+
+
 DASHBOARDS = (
     "position_and_fee", "fully_served_by_district", "listings_by_agency",
     "listings_by_floor", "listings_by_certificate", "uncertified_agents",
