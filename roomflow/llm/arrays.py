@@ -31,26 +31,29 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@functools.lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse modulo 2^64."""
-    out = []
-    for base in (_MULTIPLIER, _INVERSE):
-        factors = np.full(size, base, np.uint64)
-        factors[0] = 1
-        out.append(np.multiply.accumulate(factors))
-    return out[0], out[1]
+_power_tables: list[np.ndarray] = []
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of the multiplier and of its inverse modulo 2^64, kept for the worker's life."""
+    if not _power_tables or len(_power_tables[0]) < size:
+        _power_tables.clear()
+        for base in (_MULTIPLIER, _INVERSE):
+            factors = np.full(max(1 << 20, 1 << size.bit_length()), base, np.uint64)
+            factors[0] = 1
+            _power_tables.append(np.multiply.accumulate(factors))
+    return _power_tables
 
 
 def rolling(values: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hash`` gets the hash of any span of ``values``."""
-    power, _ = _powers(1 << max(20, len(values).bit_length()))
+    power, _ = _powers(len(values) + 1)
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:len(values)])])
 
 
 def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans [start, end); equal content gives equal hashes."""
-    _, inverse = _powers(1 << max(20, (len(prefix) - 1).bit_length()))
+    _, inverse = _powers(len(prefix))
     return mix((prefix[end] - prefix[start]) * inverse[start])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, language, line_dedup, mixing, quality, url_filter
+from . import bpe, language, line_dedup, mixing, quality, substring_dedup, suffix_dedup, url_filter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
@@ -71,3 +71,15 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix of sources takes from every document."""
     return mixing.mix_plan(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once passages of 13 words that an earlier one holds are gone."""
+    rest = substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once strings of 100 bytes that occur earlier are gone."""
+    rest = suffix_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
