@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import table_path
-from . import bpe, language, line_dedup, mixing, quality, substring_dedup, suffix_dedup, url_filter
+from ..plans.streams import stream_root
+from ..sources.tables import landing, table_path
+from . import bpe, exact_dedup, language, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, url_filter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
@@ -83,3 +84,16 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once strings of 100 bytes that occur earlier are gone."""
     rest = suffix_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, by sets of two-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), size=2).drop("key")
+
+
+def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the copy to keep; files that landed since the last run are streamed in first."""
+    folder, pattern = landing(spark, data_dir, "documents")
+    root = stream_root(spark, "exact_copies", table_path(data_dir, "documents"))
+    exact_dedup.keep_one_per_text(spark, folder, root, pattern)
+    return exact_dedup.mark_copies(_table(spark, data_dir, "documents"), root)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .arrays import mix
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,10 @@ class Rule:
 
 
 class BloomFilter:
-    """Bit set over keys given as two 64-bit hashes."""
+    """Bit set over keys given as two 64-bit hashes; filters with another ``salt`` err on other keys."""
 
-    def __init__(self, hashes: np.ndarray, error: float):
+    def __init__(self, hashes: np.ndarray, error: float, salt: int = 0):
+        self.salt = np.uint64(salt)
         self.probes = max(1, round(-np.log2(error)))
         self.size = np.uint64(max(64, int(len(hashes) * self.probes / np.log(2)) + 1))
         bits = np.zeros(int(self.size), bool)
@@ -43,8 +45,9 @@ class BloomFilter:
         self.bits = np.packbits(bits)
 
     def _places(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        first, step = mix(hashes[:, 0] + self.salt), mix(hashes[:, 1] + self.salt)
         for i in range(self.probes):
-            yield ((hashes[:, 0] + np.uint64(i) * (hashes[:, 1] | np.uint64(1))) % self.size).astype(np.int64)
+            yield ((first + np.uint64(i) * step) % self.size).astype(np.int64)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         found = np.ones(len(hashes), bool)
@@ -92,7 +95,7 @@ def build_cascade(listed: np.ndarray, universe: DataFrame) -> list[BloomFilter]:
     wrong = np.array([h for h in passed.tolist() if tuple(h) not in known], np.uint64).reshape(-1, 2)
     inside, outside = listed, wrong
     while len(outside):
-        levels.append(BloomFilter(outside, 0.5))
+        levels.append(BloomFilter(outside, 0.5, salt=len(levels)))
         inside, outside = outside, inside[levels[-1].has(inside)]
     return levels
 
