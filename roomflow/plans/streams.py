@@ -14,37 +14,23 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import warehouse_dir
-from ..sources.tables import Inputs, table_path
+from ..sources.tables import Inputs, landing, table_path
 from ..streaming.pages import KEYS, latest_page_rows, stream_page_rows
 from ..streaming.payloads import latest_items, stream_latest_items
 from ..streaming.upsert import compact
 
 
-def _landing(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
-    """Folder to stream from and a file-name filter for table ``name``.
-
-    A table stored as a folder of files is streamed as that folder; a table
-    stored as one file is streamed from its folder, filtered to its name.
-    """
-    path = table_path(data_dir, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return path, None
-    return data_dir, f"{name}*.parquet"
-
-
-def _stream_root(spark: SparkSession, name: str, source: str) -> str:
+def stream_root(spark: SparkSession, name: str, source: str) -> str:
+    """Folder for the state and results of stream ``name`` over ``source``."""
     key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark)}/streams/{name}/{key}"
 
 
 def stream_room_payloads_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state per item while the fetch files of ``data_dir`` arrive as a stream."""
-    root = _stream_root(spark, "room_payloads_latest", table_path(data_dir, "room_payloads"))
-    landing, pattern = _landing(spark, data_dir, "room_payloads")
-    query = stream_latest_items(spark, landing, Inputs(spark, data_dir).agent_profiles,
+    root = stream_root(spark, "room_payloads_latest", table_path(data_dir, "room_payloads"))
+    folder, pattern = landing(spark, data_dir, "room_payloads")
+    query = stream_latest_items(spark, folder, Inputs(spark, data_dir).agent_profiles,
                                 root, f"{root}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     return compact(spark, root, ["room_id"]).select(*latest_items(spark, root).columns)
@@ -52,8 +38,8 @@ def stream_room_payloads_latest(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_feed_b_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows of the page files of ``data_dir``, parsed as a stream."""
-    root = _stream_root(spark, "feed_b_pages", table_path(data_dir, "feed_b_pages"))
-    landing, pattern = _landing(spark, data_dir, "feed_b_pages")
-    query = stream_page_rows(spark, landing, root, f"{root}/checkpoint", file_pattern=pattern)
+    root = stream_root(spark, "feed_b_pages", table_path(data_dir, "feed_b_pages"))
+    folder, pattern = landing(spark, data_dir, "feed_b_pages")
+    query = stream_page_rows(spark, folder, root, f"{root}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     return compact(spark, root, KEYS).select(*latest_page_rows(spark, root).columns)

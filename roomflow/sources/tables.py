@@ -100,6 +100,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landing(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream from and a file-name filter for table ``name``.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as one file is streamed from its folder, filtered to its name.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return data_dir, f"{name}*.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan raw table ``name`` under ``data_dir`` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
