@@ -144,8 +144,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow
     names = spark.createDataFrame([(k,) for k in verdicts], "key string").select(
         *[h.alias(n) for h, n in zip(_key_hashes(F.col("key")), "ab")]).toArrow()
     levels = build_cascade(_as_hashes(names.column("a"), names.column("b")), universe)
-    hashed = keyed.withColumns({f"_{n}": F.transform("_keys", lambda k, i=i: _key_hashes(k)[i])
-                                for i, n in enumerate("ab")})
+    hashed = keyed.withColumns({"_a": F.transform("_keys", lambda k: _key_hashes(k)[0]),
+                                "_b": F.transform("_keys", lambda k: _key_hashes(k)[1])})
     schema = parted.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(None).cast("string")}).schema
     width = len(parted.columns)
 
