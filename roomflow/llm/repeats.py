@@ -119,12 +119,20 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
                 later = doc > doc[earliest]
                 if within:
                     later |= (doc == doc[earliest]) & (at > at[earliest])
+                # Windows decided here go on as runs without text, the others stretch by stretch.
+                past = at + last - first + 1
+                done, sent = np.flatnonzero(later), np.flatnonzero(~later)
+                joins = (np.diff(done, prepend=-2) == 1) & (np.diff(text[done], prepend=-1) == 0)
+                joins[1:] &= at[done][1:] == past[done][:-1]
+                heads = np.flatnonzero(~joins)
+                tails = np.append(heads[1:], len(done))[:len(heads)] - 1
                 data = chunk.data.tobytes()
-                spans = zip(own.start[first].tolist(), own.end[last + window - 1].tolist(), later.tolist())
+                spans = zip(own.start[first[sent]].tolist(), own.end[last[sent] + window - 1].tolist())
+                rows = np.concatenate([done[heads], sent])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(found.gram[hit].view(np.int64)), pa.array(keys[chunk.first + text]), pa.array(doc),
-                    pa.array(at), pa.array(at + last - first + 1),
-                    pa.array([None if done else data[a:b] for a, b, done in spans], pa.binary()),
+                    pa.array(found.gram[hit[rows]].view(np.int64)), pa.array(keys[chunk.first + text[rows]]),
+                    pa.array(doc[rows]), pa.array(at[rows]), pa.array(np.concatenate([past[done[tails]], past[sent]])),
+                    pa.array([None] * len(heads) + [data[a:b] for a, b in spans], pa.binary()),
                 ], names=["anchor", "key", "doc", "at", "past", "stretch"])
 
     texts = documents

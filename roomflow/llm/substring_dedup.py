@@ -19,7 +19,7 @@ from .arrays import Chunk, covered, rolling, span_hash, text_chunks
 from .repeats import SHARD_BYTES, Units, joined_runs, keyed_documents, repeated_windows, run_bounds, shards
 
 WINDOW_WORDS = 13
-SEED_WORDS = 6
+SEED_WORDS = 4
 
 
 def _word_units(chunk: Chunk) -> Units:
