@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 _IS_SPACE = np.zeros(256, bool)
@@ -86,7 +87,7 @@ class Chunk:
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Chunks of a string column; NULL counts as an empty text."""
     texts = texts.cast(pa.large_binary())
-    lengths = np.array([0 if x is None else x for x in pa.compute.binary_length(texts).to_pylist()],
+    lengths = np.array([0 if x is None else x for x in pc.binary_length(texts).to_pylist()],
                        np.int64)
     group = (np.cumsum(lengths) - lengths) // size
     edges = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(lengths)]

@@ -8,10 +8,11 @@ which two sketches differ estimate how many values differ, so that most
 chance pairs are discarded without their texts. What remains is confirmed on
 the full shingle sets.
 
-No group is expanded into all its pairs. Equal sets are one node. In every
-band bucket each node is first compared with the bucket's two hubs only; the
-confirmed links form components, and just those nodes of a bucket that are
-still in different components are compared with each other.
+No group is expanded into all its pairs. Equal sets are one node. Each node
+of a band bucket is first compared with ``HUBS`` hubs of the bucket only; as
+every bucket draws its own hubs, a group meets many of them. Just those nodes
+of a bucket that links leave in different components are then compared with
+each other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ BANDS, ROWS = 30, 5
 SKETCH_BITS = 512
 # Estimates have a standard error of about 0.04 at 0.8; pairs this far below are no links.
 LEAST_ESTIMATE = 0.6
+HUBS = 3
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -134,26 +136,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) of every node of ``links`` (a, b); the nodes of one component share a root.
 
-    Each round every node joins the neighbour, or itself, that hashes lowest,
-    and the links between the joined nodes remain. The hash changes by round,
-    so the number of nodes falls by a constant factor even along chains.
+    Each round every node joins its lowest neighbour, or stays if it is lower
+    itself, then moves on to where that one went; the links between the
+    joined nodes remain. Odd rounds rank nodes by id, which folds groups
+    around a hub at once, even rounds by a hash, under which long chains
+    shrink by a constant factor.
     """
     def lowest(column: str, step: int):
-        return F.struct(F.xxhash64(F.lit(step), column).alias("hash"), F.col(column).alias("to"))
+        rank = F.xxhash64(F.lit(step), column) if step % 2 == 0 else F.col(column)
+        return F.struct(rank.alias("rank"), F.col(column).alias("to"))
 
     links = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
     roots = links.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     step = 0
     while not links.isEmpty():
         step += 1
-        joins = checkpointed(links.groupBy("a").agg(F.min(lowest("b", step)).alias("next"))
-                             .select("a", F.least("next", lowest("a", step))["to"].alias("to")))
-        roots = checkpointed(roots.join(joins.withColumnRenamed("a", "root"), "root", "left")
-                             .select("node", F.coalesce("to", "root").alias("root")))
+        first = (links.groupBy("a").agg(F.min(lowest("b", step)).alias("next"))
+                 .select("a", F.least("next", lowest("a", step))["to"].alias("to")))
+        second = first.select(F.col("a").alias("to"), F.col("to").alias("then"))
+        joins = checkpointed(first.join(second, "to").select("a", F.col("then").alias("to")))
+        roots = (roots.join(joins.withColumnRenamed("a", "root"), "root", "left")
+                 .select("node", F.coalesce("to", "root").alias("root")))
         ends = joins.select(F.col("a").alias("b"), F.col("to").alias("other"))
         links = checkpointed(links.join(joins, "a").join(ends, "b").where("to != other")
                              .select(F.col("to").alias("a"), F.col("other").alias("b")).distinct())
-    return roots
+    return checkpointed(roots)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -171,29 +178,34 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
              .agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"),
                   F.any_value("sketch").alias("sketch")))
     in_band = nodes.select("node", F.explode("bands").alias("bucket"))
-    hubs = (in_band.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-            .where("low < high"))
-    buckets = checkpointed(in_band.join(hubs, "bucket"))
-    meeting = nodes.join(buckets.select("node").distinct(), "node")
-    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    with_hubs = (buckets.select(*pair("node", "low")).union(buckets.select(*pair("node", "high")))
-                 .where("a < b").distinct())
-    met = checkpointed(meeting.select("node", "key", "sketch"))
+    shared = in_band.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = checkpointed(in_band.join(shared, "bucket"))
+    met = checkpointed(nodes.join(buckets.select("node").distinct(), "node").select("node", "key", "sketch"))
     texts = checkpointed(documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
                          .join(met.select("key"), "key").dropDuplicates(["key"]))
-    links = checkpointed(_confirmed(_likely(with_hubs, met), texts, size, percent))
-    roots = connected_components(links)
 
-    apart = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = apart.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-    # Pairs with a hub are settled, so only the other nodes of a split bucket remain.
-    open_ones = apart.where("node != low and node != high").join(split.select("bucket"), "bucket")
-    left, right = (open_ones.select("bucket", F.col("node").alias(n), F.col("root").alias(f"root_{n}"))
-                   for n in "ab")
-    others = left.join(right, "bucket").where("a < b and root_a != root_b").select("a", "b").distinct()
-    more = checkpointed(_confirmed(_likely(others, met), texts, size, percent))
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    def still_apart(roots: DataFrame) -> DataFrame:
+        """(bucket, node, root) of the buckets whose nodes are in several components."""
+        rooted = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = rooted.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+        return checkpointed(rooted.join(split.select("bucket"), "bucket"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return checkpointed(_confirmed(_likely(ordered, met), texts, size, percent))
+
+    hubs = buckets.groupBy("bucket").agg(*[
+        F.min(F.struct(F.xxhash64(F.lit(i), "bucket", "node").alias("rank"), "node")).alias(f"hub_{i}")
+        for i in range(HUBS)])
+    with_hubs = buckets.join(hubs, "bucket").select(
+        F.col("node").alias("a"), F.explode(F.array(*[F.col(f"hub_{i}.node") for i in range(HUBS)])).alias("b"))
+    links = confirmed(with_hubs.where("a != b"))
+    roots = connected_components(links)
+    apart = still_apart(roots)
+    left, right = (apart.select("bucket", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
+    found = confirmed(left.join(right, "bucket").where("a < b and root_a != root_b").select("a", "b"))
+    if not found.isEmpty():
+        roots = connected_components(links.union(found))
 
     rooted = (sketched.select("doc_id", "key", "node", "n_shingles").join(roots, "node", "left")
               .withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))

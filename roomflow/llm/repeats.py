@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,9 +149,9 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def open_ones() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                done = pa.compute.is_null(batch.column("stretch"))
+                done = pc.is_null(batch.column("stretch"))
                 decided.append(batch.filter(done).select(["key", "at", "past"]))
-                yield batch.filter(pa.compute.invert(done))
+                yield batch.filter(pc.invert(done))
 
         decided: list[pa.RecordBatch] = []
         for found in compare(open_ones()):
@@ -182,7 +183,7 @@ def joined_runs(shard: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa
 
 def run_bounds(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, at and past of every run in a column of run lists; NULL lists have none."""
-    rows = np.repeat(np.arange(len(runs)), pa.compute.fill_null(pa.compute.list_value_length(runs), 0).to_numpy())
+    rows = np.repeat(np.arange(len(runs)), pc.fill_null(pc.list_value_length(runs), 0).to_numpy())
     flat = runs.flatten()
     return rows, flat.field("at").to_numpy(), flat.field("past").to_numpy()
 
@@ -205,7 +206,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for batch in batches:
         if not len(batch):
             continue
-        lengths = pa.compute.binary_length(batch.column("stretch")).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(batch.column("stretch")).to_numpy(zero_copy_only=False)
         ends = size + np.cumsum(lengths)
         edges = [*np.flatnonzero(np.diff(ends // SHARD_BYTES, prepend=0)).tolist(), len(batch)]
         start = 0

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,7 +153,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("_keys")
-            row = np.repeat(np.arange(len(batch)), pa.compute.list_value_length(keys).to_numpy())
+            row = np.repeat(np.arange(len(batch)), pc.list_value_length(keys).to_numpy())
             hit = np.flatnonzero(in_cascade(levels, _as_hashes(batch.column("_a").flatten(),
                                                                batch.column("_b").flatten())))
             found, longest = np.unique(row[hit], return_index=True)
