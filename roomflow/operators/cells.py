@@ -21,8 +21,9 @@ def cells_of_positions(positions: DataFrame, cells: DataFrame) -> DataFrame:
     present, and the prefixes are equi-joined with the cells; the set of
     lengths is read from the (small, one row per length) distinct lengths.
     """
-    lengths = sorted(r[0] for r in cells.select("len").distinct().collect()
-                     if r[0] and 1 <= r[0] <= MAX_GEOHASH_LENGTH)
+    lengths = sorted(r[0] for r in cells.select("len").distinct().collect() if r[0])
+    if lengths and lengths[-1] > MAX_GEOHASH_LENGTH:
+        raise ValueError(f"a cell has {lengths[-1]} characters; geohashes have at most {MAX_GEOHASH_LENGTH}")
     pos = (positions.select("latitude", "longitude")
            .where(valid_position()).distinct())
     if not lengths:

@@ -46,7 +46,7 @@ def search_listings(merged: DataFrame, c: Criteria = Criteria()) -> DataFrame:
     if c.exclude_floors:
         floor = F.col("floor")
         cond = cond & (floor.isNull() | ~(floor.contains("옥탑") | floor.contains("반지")))
-    return merged.where(F.coalesce(cond, F.lit(False)))
+    return merged.where(cond)
 
 
 def with_monthly_cost(merged: DataFrame) -> DataFrame:

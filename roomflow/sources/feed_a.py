@@ -31,9 +31,13 @@ def _item(field: str) -> Column:
 
 
 def parsed_fetches(room_payloads: DataFrame) -> DataFrame:
-    """Every fetch with its parsed payload (``_j``) and item id (NULL when unusable)."""
-    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    return (room_payloads.withColumn("_j", j)
+    """Every fetch with its parsed payload (``_j``) and item id (NULL when unusable).
+
+    Spark's parser ignores what follows the first object, so the payload is
+    read as the one element of a list, which makes such text invalid.
+    """
+    one = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), f"array<{PAYLOAD_SCHEMA}>")
+    return (room_payloads.withColumn("_j", F.when(F.size(one) == 1, one[0]))
             .withColumn("_item_id", _item("itemId").try_cast("bigint")))
 
 
@@ -41,7 +45,7 @@ def reject_reasons(room_payloads: DataFrame) -> DataFrame:
     """Fetches that cannot yield a listing, with the first failed test as ``reason``."""
     p = parsed_fetches(room_payloads)
     reason = (F.when(F.col("http_status") != 200, F.lit("http"))
-              .when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), F.lit("empty"))
+              .when(F.col("payload").isNull() | ~F.col("payload").rlike(r"\S"), F.lit("empty"))
               .when(F.col("_item_id").isNull(), F.lit("malformed"))
               .when(F.col("_item_id") != F.col("item_id"), F.lit("mismatch")))
     return (p.select("fetch_id", "item_id", reason.alias("reason"))
@@ -123,7 +127,7 @@ def parse_feed_a_payloads(room_payloads: DataFrame, agent_profiles: DataFrame) -
 def skipped_fetch_counts(room_payloads: DataFrame) -> DataFrame:
     """One row: fetches seen and those skipped as not 200, empty or malformed."""
     p = parsed_fetches(room_payloads)
-    blank = F.col("payload").isNull() | (F.trim(F.col("payload")) == "")
+    blank = F.col("payload").isNull() | ~F.col("payload").rlike(r"\S")
     ok = F.col("http_status") == 200
     return p.agg(
         F.count(F.lit(1)).alias("fetches"),

@@ -143,6 +143,8 @@ class KeyedAppendTable:
         """
         values = ([key_value] if key_value is not None
                   else [r[0] for r in df.select(self.key).distinct().collect()])
+        if None in values:
+            raise ValueError(f"rows without a {self.key} cannot be stored by it")
         for value in values:
             self._key_table(value).replace(df.where(F.col(self.key) == F.lit(value)).drop(self.key))
 

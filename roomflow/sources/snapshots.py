@@ -50,8 +50,8 @@ def write_snapshot(df: DataFrame, root: str, latest: VersionedTable | None = Non
     """Write the day's rows as a new version of their ``snapshot_date`` under ``root``.
 
     Each day keeps its own versioned folder, so a rerun replaces that day
-    only. ``latest``, when given, receives a copy of the newest day written as
-    a new version: the latest snapshot without a date filter. ``day``, when
+    only. ``latest``, when given, receives a copy of the newest day as a new
+    version, unless a later day is stored already: the latest snapshot without a date filter. ``day``, when
     the rows hold that one date, saves the job that finds their dates.
     """
     table = KeyedAppendTable(df.sparkSession, root, "snapshot_date")
@@ -60,6 +60,9 @@ def write_snapshot(df: DataFrame, root: str, latest: VersionedTable | None = Non
         days = [day] if day is not None else [
             r[0] for r in df.select("snapshot_date").distinct().collect()]
         newest = max(days)
+        stored = table.read().agg(F.max("snapshot_date")).first()[0]
+        if newest < stored:
+            return
         reread = table.read().where(F.col("snapshot_date") == F.lit(newest))
         latest.replace(reread.select(*df.columns))
 
