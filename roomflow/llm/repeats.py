@@ -59,12 +59,13 @@ def winnow(grams: np.ndarray, text_of: np.ndarray, window: int, gram: int) -> An
 
 @dataclass
 class Units:
-    """Units of a chunk: the text, start and end byte of each, and the hashes that identify spans of them."""
+    """Units of a chunk: the text, start and end byte of each, the hashes of spans, and each text's first unit."""
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     span: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    first: np.ndarray
 
 
 _STRETCH = "anchor bigint, key bigint, doc bigint, at bigint, past bigint, stretch binary"
@@ -110,7 +111,7 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
                 known = np.unique(shared.slice(chunk.first, chunk.last - chunk.first).flatten().to_numpy())
                 hit = np.flatnonzero(np.isin(found.gram.view(np.int64), known))
                 text, first, last = found.text[hit], found.first[hit], found.last[hit]
-                doc, at = docs[chunk.first + text], first - np.searchsorted(own.text, text)
+                doc, at = docs[chunk.first + text], first - own.first[text]
                 content = own.span(first, last + window)
                 order = np.lexsort((at, doc, content))
                 head = np.maximum.accumulate(np.where(

@@ -25,7 +25,8 @@ SEED_WORDS = 4
 def _word_units(chunk: Chunk) -> Units:
     start, end = chunk.words
     prefix = rolling(span_hash(chunk.prefix, start, end))
-    return Units(chunk.texts_of(start), start, end, lambda a, b: span_hash(prefix, a, b))
+    return Units(chunk.texts_of(start), start, end, lambda a, b: span_hash(prefix, a, b),
+                 np.searchsorted(start, chunk.start))
 
 
 def _earlier_passages(window: int):

@@ -30,7 +30,7 @@ def _byte_units(chunk: Chunk) -> Units:
     # The line feed that ends each text belongs to no text, so it gets a number of its own.
     text = np.repeat(np.arange(len(chunk.start)), np.diff(chunk.start, append=len(chunk.data)))
     text[chunk.end] = -1 - np.arange(len(chunk.end))
-    return Units(text, at, at + 1, lambda a, b: span_hash(chunk.prefix, a, b))
+    return Units(text, at, at + 1, lambda a, b: span_hash(chunk.prefix, a, b), chunk.start)
 
 
 def _packed(data: np.ndarray) -> np.ndarray:
