@@ -25,11 +25,15 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state off the JVM heap, unless a provider is already chosen."""
+    """Keep large keyed state off the JVM heap, unless a provider is already chosen.
+
+    Stores do not reserve disk space ahead of use, since each state partition has a store of its own.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
 
 
 def start_upsert_stream(updates: DataFrame, root: str, checkpoint: str,
