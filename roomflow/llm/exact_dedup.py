@@ -5,8 +5,7 @@ the document files keeps, per digest of that text, the copy to keep (most
 code points, then smallest doc_id), where its content lies (file and row) and
 the number of copies. The state lives on disk (RocksDB), never expires and is
 saved with the stream's checkpoint, so files that land later are compared
-with everything seen before. A digest that was seen before is confirmed on
-the full text of the kept copy.
+with everything seen before. Texts that share a digest are compared in full.
 """
 
 from __future__ import annotations
@@ -59,11 +58,11 @@ def mark_copies(documents: DataFrame, root: str) -> DataFrame:
     """
     rows = _digested(documents)
     groups = read_latest(documents.sparkSession, root, ["digest"])
-    found = rows.join(groups, "digest").withColumn("kept", F.col("locator") == F.col("best.locator"))
-    originals = (found.where("kept and group_size > 1")
-                 .select("digest", F.col("content").alias("original")))
-    confirmed = F.when(F.col("original").isNull() | (F.col("original") == F.col("content")),
-                       F.col("digest")).otherwise(F.raise_error(F.lit("two texts share one digest")))
-    return (found.join(originals, "digest", "left")
-            .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "kept",
-                    confirmed.alias("text_sha256")))
+    # Equal texts collapse before the shuffle, so each text is sent once however many copies it has.
+    clashes = (rows.select("digest", "content").distinct().groupBy("digest")
+               .agg(F.count("*").alias("texts")).where("texts > 1"))
+    confirmed = F.when(F.col("texts").isNull(), F.col("digest")).otherwise(
+        F.raise_error(F.lit("two texts share one digest")))
+    return (rows.drop("content").join(groups, "digest").join(clashes, "digest", "left")
+            .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
+                    (F.col("locator") == F.col("best.locator")).alias("kept"), confirmed.alias("text_sha256")))
