@@ -28,14 +28,13 @@ def _line_key(line):
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Keys of the lines that appear on at least ``min_sites`` sites, from rows (line, site)."""
-    frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
-    rows = lines.join(frequent.select("line"), "line")
-    spread = (rows.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
-              .select("line", F.hll_sketch_estimate("sketch").alias("sites")))
+    spread = (lines.groupBy("line").agg(F.count("*").alias("n"), F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
+              .where(F.col("n") >= min_sites).select("line", F.hll_sketch_estimate("sketch").alias("sites")))
     margin = max(1.0, 5 * SKETCH_ERROR * min_sites)
     clear = spread.where(F.col("sites") > min_sites + margin).select("line")
     near = spread.where(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    exact = (rows.join(near, "line").select("line", "site").distinct()
+    # A line's rows collapse to one per site before they are joined.
+    exact = (lines.select("line", "site").distinct().join(near, "line")
              .groupBy("line").agg(F.count("*").alias("n"))
              .where(F.col("n") >= min_sites).select("line"))
     return clear.union(exact)
