@@ -9,18 +9,20 @@ chance pairs are discarded without their texts. What remains is confirmed on
 the full shingle sets.
 
 No group is expanded into all its pairs. Equal sets are one node. Each node
-of a band bucket is first compared with ``HUBS`` hubs of the bucket only; as
-every bucket draws its own hubs, a group meets many of them. Just those nodes
-of a bucket that links leave in different components are then compared with
-each other.
+of a band bucket is first compared with the bucket's two hubs only, its lowest
+and its highest node; buckets of one group mostly have the same hubs. Nodes
+that this leaves outside their bucket's main component are then compared with
+the rest of the bucket, in blocks of bounded size inside tasks, which return
+only links that join components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,10 @@ BANDS, ROWS = 30, 5
 SKETCH_BITS = 512
 # Estimates have a standard error of about 0.04 at 0.8; pairs this far below are no links.
 LEAST_ESTIMATE = 0.6
-HUBS = 3
+# Differing bits expected of two sketches at that estimate.
+MOST_BITS = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * BANDS * ROWS * (1 - LEAST_ESTIMATE)))
+# A task compares two blocks of about so many nodes, or shingles, at a time.
+BLOCK_NODES, BLOCK_SHINGLES = 2048, 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -99,38 +104,98 @@ def _sketched(documents: DataFrame, size: int) -> DataFrame:
                                  "bands array<bigint>, sketch array<bigint>")
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose odd sketches do not rule out a link, with the keys of one text each."""
-    k = BANDS * ROWS
-    most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * k * (1 - LEAST_ESTIMATE)))
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("key").alias(f"key_{name}"),
-                                     F.col("sketch").alias(f"sketch_{name}"))
+def _with_sets(nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """node, sketch and full shingle set of every node, from the text that its ``key`` names."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                text, hashes = shingle_sets(chunk, size)
+                edges = np.searchsorted(text, np.arange(len(chunk.start) + 1)).astype(np.int32)
+                rows = batch.slice(chunk.first, chunk.last - chunk.first)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("node"), rows.column("sketch"),
+                     pa.ListArray.from_arrays(edges, pa.array(hashes.view(np.int64)))],
+                    names=["node", "sketch", "shingles"])
+
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    return (texts.join(nodes, "key").select("node", "sketch", "text")
+            .mapInArrow(run, "node bigint, sketch array<bigint>, shingles array<bigint>")
+            .dropDuplicates(["node"]))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share ``percent`` of their union; odd sketches rule out most others first."""
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
+
     differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, x: total + x)
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(differ <= most)
-            .select("a", "b", "key_a", "key_b"))
+    likely = (pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
+              .where(differ <= MOST_BITS).select("a", "b"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - common
+    return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+            .where(100 * common >= percent * union).select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Few rows at a time, since both texts of a pair are held.
-            for some in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                both = [[np.concatenate(x) for x in zip(*(
-                    (text + chunk.first, hashes) for chunk in text_chunks(some.column(c), 1 << 62)
-                    for text, hashes in [shingle_sets(chunk, size)]))] for c in ("text_a", "text_b")]
-                sizes = sum(np.bincount(text, minlength=len(some)) for text, _ in both)
-                row = np.concatenate([text for text, _ in both])
-                hashes = np.concatenate([h for _, h in both]) + mix(row.astype(np.uint64))
-                order = np.argsort(hashes)
-                shared = row[order[1:][np.diff(hashes[order]) == 0]]
-                common = np.bincount(shared, minlength=len(some))
-                yield some.filter(pa.array(100 * common >= percent * (sizes - common))).select(["a", "b"])
-
-    text = lambda name: texts.select(F.col("key").alias(f"key_{name}"), F.col("text").alias(f"text_{name}"))
-    return (pairs.join(text("a"), "key_a").join(text("b"), "key_b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(run, "a bigint, b bigint"))
+def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare the outer nodes of a block with its other nodes; return links that join components."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        node, root, outer = (block.column(c).to_numpy() for c in ("node", "root", "outer"))
+        root = root.copy()
+        lists = block.column("shingles").combine_chunks()
+        sizes = pc.list_value_length(lists).to_numpy()
+        heads = np.cumsum(sizes) - sizes
+        values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        sketch = block.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        marked = np.zeros(len(values), bool)
+        links = []
+        for i in np.flatnonzero(outer):
+            likely = ~outer & (root != root[i])
+            likely &= np.bitwise_count(sketch ^ sketch[i]).sum(axis=1) <= MOST_BITS
+            if not likely.any():
+                continue
+            own = codes[heads[i]:heads[i] + sizes[i]]
+            marked[own] = True
+            common = np.add.reduceat(marked[codes], heads, dtype=np.int64)
+            marked[own] = False
+            linked = np.flatnonzero(likely & (100 * common >= percent * (sizes + sizes[i] - common)))
+            joined, first = np.unique(root[linked], return_index=True)
+            links += [(node[i], node[k]) for k in linked[first]]
+            root[np.isin(root, joined)] = root[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
+def _links_of_outer_nodes(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components within buckets, from rows (bucket, node, root).
+
+    Nodes outside the bucket's largest component are its outer nodes. Blocks of
+    them meet blocks of all the bucket's nodes, so what is sent grows with
+    the bucket as long as few nodes are outer ones.
+    """
+    sized = rooted.join(sets.select("node", F.size("shingles").alias("n")), "node")
+    parts = sized.groupBy("bucket", "root").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
+
+    def blocks(nodes, shingles):
+        return F.ceil(F.greatest(nodes / BLOCK_NODES, shingles / BLOCK_SHINGLES)).cast("int")
+
+    main = F.max(F.struct("nodes", "root", "n"))
+    plan = (parts.groupBy("bucket").agg(main.alias("main"), F.sum("nodes").alias("nodes"), F.sum("n").alias("n"))
+            .select("bucket", F.col("main.root").alias("main"), blocks(F.col("nodes"), F.col("n")).alias("n_all"),
+                    blocks(F.col("nodes") - F.col("main.nodes"), F.col("n") - F.col("main.n")).alias("n_outer")))
+    dealt = rooted.join(plan, "bucket").withColumn("draw", F.xxhash64("node"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod("draw", n).cast("int")
+    outer = dealt.where("root != main").select(
+        "bucket", "node", "root", F.lit(True).alias("outer"), own("n_outer").alias("i"), every("n_all").alias("j"))
+    others = dealt.select(
+        "bucket", "node", "root", F.lit(False).alias("outer"), every("n_outer").alias("i"), own("n_all").alias("j"))
+    return (outer.union(others).join(sets, "node").groupBy("bucket", "i", "j")
+            .applyInArrow(_joining_links(percent), "a bigint, b bigint"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -178,32 +243,22 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
              .agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"),
                   F.any_value("sketch").alias("sketch")))
     in_band = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = in_band.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = checkpointed(in_band.join(shared, "bucket"))
-    met = checkpointed(nodes.join(buckets.select("node").distinct(), "node").select("node", "key", "sketch"))
-    texts = checkpointed(documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-                         .join(met.select("key"), "key").dropDuplicates(["key"]))
-
-    def still_apart(roots: DataFrame) -> DataFrame:
-        """(bucket, node, root) of the buckets whose nodes are in several components."""
-        rooted = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = rooted.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-        return checkpointed(rooted.join(split.select("bucket"), "bucket"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return checkpointed(_confirmed(_likely(ordered, met), texts, size, percent))
-
-    hubs = buckets.groupBy("bucket").agg(*[
-        F.min(F.struct(F.xxhash64(F.lit(i), "bucket", "node").alias("rank"), "node")).alias(f"hub_{i}")
-        for i in range(HUBS)])
-    with_hubs = buckets.join(hubs, "bucket").select(
-        F.col("node").alias("a"), F.explode(F.array(*[F.col(f"hub_{i}.node") for i in range(HUBS)])).alias("b"))
-    links = confirmed(with_hubs.where("a != b"))
+    hubs = (in_band.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+            .where("n > 1"))
+    buckets = checkpointed(in_band.join(hubs, "bucket"))
+    met = nodes.join(buckets.select("node").distinct(), "node").select("node", "key", "sketch")
+    sets = checkpointed(_with_sets(met, documents, size))
+
+    with_hubs = (buckets.select(F.col("node").alias("x"), F.explode(F.array("low", "high")).alias("y")).where("x != y")
+                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    links = checkpointed(_linked(with_hubs, sets, percent))
     roots = connected_components(links)
-    apart = still_apart(roots)
-    left, right = (apart.select("bucket", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    found = confirmed(left.join(right, "bucket").where("a < b and root_a != root_b").select("a", "b"))
+    # Up to three nodes, the hubs have met all others.
+    rooted = (buckets.where("n > 3").select("bucket", "node").join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+    apart = checkpointed(rooted.join(split.select("bucket"), "bucket"))
+    found = checkpointed(_links_of_outer_nodes(apart, sets, percent))
     if not found.isEmpty():
         roots = connected_components(links.union(found))
 
