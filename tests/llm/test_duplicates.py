@@ -94,6 +94,19 @@ def test_components_of_a_chain(spark):
     assert roots.count() == 201 and roots.select("root").distinct().count() == 1
 
 
+@pytest.mark.parametrize("block", [2048, 4])
+def test_outer_nodes_of_a_bucket_are_linked(spark, monkeypatch, block):
+    """Sets that only resemble their next neighbours form one group, in one block and in many."""
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", block)
+    rows = [(i, [0] * 8, list(range(i, i + 40))) for i in range(20)] + [(99, [0] * 8, list(range(900, 940)))]
+    sets = spark.createDataFrame(rows, "node long, sketch array<long>, shingles array<long>")
+    apart = sets.select(F.lit(7).cast("long").alias("bucket"), "node", F.col("node").alias("root"))
+    links = near_dedup._links_of_outer_nodes(apart, sets, 80)
+    assert all(abs(a - b) <= 4 for a, b in links.collect())
+    roots = near_dedup.connected_components(links)
+    assert roots.count() == 20 and roots.select("root").distinct().count() == 1
+
+
 def test_exact_copies_across_two_runs(spark, documents, tmp_path):
     landing, root = str(tmp_path / "documents"), str(tmp_path / "state")
     plain = documents.select("doc_id", "text", "lang", "source", F.lit(0).cast("long").alias("n_chars"))
