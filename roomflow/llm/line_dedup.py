@@ -3,7 +3,9 @@
 How many distinct sites a line appears on is estimated by HyperLogLog
 sketches per line hash, which partial aggregation builds where the rows lie
 and then merges. Lines whose estimate is near the threshold are counted
-exactly. Lines on at least ``min_sites`` sites are boilerplate and are cut
+exactly. Copies and edited copies of a page count as one page on one site, so
+that a page copied to many sites keeps its lines and its copies stay alike.
+Lines on at least ``min_sites`` sites are boilerplate and are cut
 out of every document, except from documents that consist mostly of such
 lines: those are copies of a page, which near-duplicate removal handles.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .near_dedup import one_copy_per_page
 from .words import WHITE_SPACE
 
 MIN_SITES = 10
@@ -54,7 +57,8 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES,
                           F.explode(F.split("text", "\n", -1)).alias("text"))
              .where(F.length(F.trim("text", F.lit(WHITE_SPACE))) > 0)
              .select("_key", "site", _line_key(F.col("text")).alias("line")))
-    known = boilerplate_lines(lines.select("line", "site"), min_sites)
+    pages = one_copy_per_page(documents).withColumnRenamed("key", "_key")
+    known = boilerplate_lines(lines.join(pages, "_key", "left_semi").select("line", "site"), min_sites)
     found = lines.join(known, "line").groupBy("_key").agg(F.collect_set("line").alias("_known"))
     parts = F.split("text", "\n", -1)
     cut = F.filter("_lines", lambda x: ~F.array_contains("_known", _line_key(x)))

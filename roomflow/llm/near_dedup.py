@@ -31,10 +31,17 @@ from .arrays import Chunk, mix, rolling, span_hash, text_chunks
 
 BANDS, ROWS = 30, 5
 SKETCH_BITS = 512
+
+
+def _differing_bits(similarity: float) -> float:
+    """Bits in which two sketches are expected to differ."""
+    return SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * BANDS * ROWS * (1 - similarity)))
+
+
 # Estimates have a standard error of about 0.04 at 0.8; pairs this far below are no links.
-LEAST_ESTIMATE = 0.6
-# Differing bits expected of two sketches at that estimate.
-MOST_BITS = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * BANDS * ROWS * (1 - LEAST_ESTIMATE)))
+MOST_BITS = _differing_bits(0.6)
+# Two edited copies, each with a similarity of 0.8 to their original, have one of about 0.65.
+MOST_BITS_OF_COPIES = _differing_bits(0.5)
 # A task compares two blocks of about so many nodes, or shingles, at a time.
 BLOCK_NODES, BLOCK_SHINGLES = 2048, 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -123,18 +130,24 @@ def _with_sets(nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
             .dropDuplicates(["node"]))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share ``percent`` of their union; odd sketches rule out most others first."""
-    def side(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
+def _side(sets: DataFrame, name: str, column: str) -> DataFrame:
+    return sets.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
 
+
+def _alike(pairs: DataFrame, sets: DataFrame, most_bits: float) -> DataFrame:
+    """Pairs (a, b) whose odd sketches differ in at most ``most_bits`` bits."""
     differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, x: total + x)
-    likely = (pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
-              .where(differ <= MOST_BITS).select("a", "b"))
+    return (pairs.join(_side(sets, "a", "sketch"), "a").join(_side(sets, "b", "sketch"), "b")
+            .where(differ <= most_bits).select("a", "b"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share ``percent`` of their union; odd sketches rule out most others first."""
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return (likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    return (_alike(pairs, sets, MOST_BITS)
+            .join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
             .where(100 * common >= percent * union).select("a", "b"))
 
 
@@ -276,3 +289,21 @@ def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
     kept = near_duplicates(documents, size, percent).where("kept").select(F.col("key").alias("_key")).distinct()
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     return keyed.join(kept, "_key", "left_semi").select(*documents.columns)
+
+
+def one_copy_per_page(documents: DataFrame, size: int = 5) -> DataFrame:
+    """``key`` of the documents that are left when copies and edited copies of a page count once.
+
+    Similarity is estimated from sketches, without a second look at the texts.
+    Each document is compared with the lowest one of each of its buckets only,
+    so a large group may keep a few copies. Documents without words are left out.
+    """
+    ship_package(documents.sparkSession)
+    nodes = checkpointed(_sketched(documents, size).where("n_shingles > 0").groupBy("node")
+                         .agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"),
+                              F.any_value("sketch").alias("sketch")))
+    in_band = nodes.select(F.col("node").alias("b"), F.explode("bands").alias("bucket"))
+    lowest = in_band.groupBy("bucket").agg(F.count("*").alias("n"), F.min("b").alias("a")).where("n > 1")
+    pairs = in_band.join(lowest, "bucket").where("a < b").select("a", "b").distinct()
+    copies = _alike(pairs, nodes, MOST_BITS_OF_COPIES).select(F.col("b").alias("node"))
+    return nodes.join(copies, "node", "left_anti").select("key")

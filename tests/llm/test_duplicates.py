@@ -131,6 +131,24 @@ def test_boilerplate_lines_go_from_pages_but_copies_stay_whole(spark):
     assert all(r.n_cut == 0 for r in line_dedup.strip_boilerplate(pages, min_sites=13).collect())
 
 
+def test_edited_copies_on_many_sites_stay_near_duplicates(spark):
+    """Lines of a page copied to many sites stay, while a menu of several lines goes from all pages."""
+    menu = ["Home", "News from the city", "About us"]
+    page = [" ".join(prose(100 + i, 12)) for i in range(20)]
+    texts = ["\n".join(page)] * 12
+    for i in range(12):
+        edited = [line if k != i else " ".join(prose(200 + i, 12)) for k, line in enumerate(page)]
+        texts.append("\n".join([*menu, f"site {i}", *edited]))
+    texts += ["\n".join([*menu, " ".join(prose(300 + i, 60))]) for i in range(12)]
+    pages = spark.createDataFrame([(i, t, f"s{i % 12}") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, source string")
+    cut = line_dedup.strip_boilerplate(pages, min_sites=10)
+    left = {r.doc_id: r.text for r in cut.collect()}
+    assert all(left[i] == texts[i].removeprefix("\n".join(menu) + "\n") for i in left)
+    groups = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(cut).collect()}
+    assert {groups[i] for i in range(24)} == {0} and all(groups[i] == i for i in range(24, 36))
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     for run in (substring_dedup.remove_repeated_passages, suffix_dedup.remove_repeated_strings,
