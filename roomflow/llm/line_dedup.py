@@ -6,8 +6,7 @@ and then merges. Lines whose estimate is near the threshold are counted
 exactly. Copies and edited copies of a page count as one page on one site, so
 that a page copied to many sites keeps its lines and its copies stay alike.
 Lines on at least ``min_sites`` sites are boilerplate and are cut
-out of every document, except from documents that consist mostly of such
-lines: those are copies of a page, which near-duplicate removal handles.
+out of every document.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .near_dedup import one_copy_per_page
 from .words import WHITE_SPACE
 
 MIN_SITES = 10
-MAX_CUT_SHARE = 0.5
 SKETCH_BITS = 12
 # Relative standard error of a sketch with 2^12 registers.
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -43,14 +42,13 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return clear.union(exact)
 
 
-def strip_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES,
-                      max_cut_share: float = MAX_CUT_SHARE, site: str = "source") -> DataFrame:
+def strip_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
     """``documents`` with boilerplate lines cut out of ``text``, plus ``n_lines`` and ``n_cut``.
 
     Lines are compared without surrounding white space; blank lines are never
     boilerplate. NULL text stays NULL with 0 lines, and a NULL site counts as
-    one site. Documents of which boilerplate makes up more than
-    ``max_cut_share`` of the characters stay whole. No row is dropped.
+    one site. A document of nothing but boilerplate is left with an empty text.
+    No row is dropped.
     """
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     lines = (keyed.select("_key", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
@@ -58,13 +56,13 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES,
              .where(F.length(F.trim("text", F.lit(WHITE_SPACE))) > 0)
              .select("_key", "site", _line_key(F.col("text")).alias("line")))
     pages = one_copy_per_page(documents).withColumnRenamed("key", "_key")
-    known = boilerplate_lines(lines.join(pages, "_key", "left_semi").select("line", "site"), min_sites)
+    counted = checkpointed(lines.join(pages, "_key", "left_semi").select("line", "site"))
+    known = boilerplate_lines(counted, min_sites)
     found = lines.join(known, "line").groupBy("_key").agg(F.collect_set("line").alias("_known"))
     parts = F.split("text", "\n", -1)
     cut = F.filter("_lines", lambda x: ~F.array_contains("_known", _line_key(x)))
+    touched = F.col("_known").isNotNull()
     rest = F.array_join(cut, "\n")
-    much = F.char_length(rest) < (1 - max_cut_share) * F.char_length("text")
-    touched = F.col("_known").isNotNull() & ~much
     columns = [F.when(touched, rest).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
                for c in documents.columns]
     return (keyed.join(found, "_key", "left").withColumn("_lines", parts)

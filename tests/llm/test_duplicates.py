@@ -120,14 +120,14 @@ def test_exact_copies_across_two_runs(spark, documents, tmp_path):
     assert {i for i in found if found[i].keep_id == 7} == {6, 7, 8}
 
 
-def test_boilerplate_lines_go_from_pages_but_copies_stay_whole(spark):
+def test_boilerplate_lines_go_from_every_page(spark):
     rows = [(i, f"Menu\n{'own words ' * 5}{i}\nshared by two {i % 20}\n", f"s{i}") for i in range(12)]
-    rows += [(20, "Menu", "s1"), (21, None, "s2"), (22, "", None)]
+    rows += [(20, "Menu", "s1"), (21, None, "s2"), (22, "", None), (23, "Menu\nab", "s3")]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r for r in line_dedup.strip_boilerplate(pages, min_sites=12).collect()}
-    assert len(found) == 15
+    assert len(found) == 16
     assert all(found[i].text == rows[i][1].removeprefix("Menu\n") and found[i].n_cut == 1 for i in range(12))
-    assert found[20].text == "Menu" and found[21].text is None and found[22].text == ""
+    assert found[20].text == "" and found[21].text is None and found[22].text == "" and found[23].text == "ab"
     assert all(r.n_cut == 0 for r in line_dedup.strip_boilerplate(pages, min_sites=13).collect())
 
 
