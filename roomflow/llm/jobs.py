@@ -95,5 +95,7 @@ def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy to keep; files that landed since the last run are streamed in first."""
     folder, pattern = landing(spark, data_dir, "documents")
     root = stream_root(spark, "exact_copies", table_path(data_dir, "documents"))
+    # Listed first, so that files landing during the stream are left to the next run.
+    documents = _table(spark, data_dir, "documents")
     exact_dedup.keep_one_per_text(spark, folder, root, pattern)
-    return exact_dedup.mark_copies(_table(spark, data_dir, "documents"), root)
+    return exact_dedup.mark_copies(documents, root)

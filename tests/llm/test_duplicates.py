@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
+import time
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +123,32 @@ def test_exact_copies_across_two_runs(spark, documents, tmp_path):
     assert {i for i in found if found[i].keep_id == 7} == {6, 7, 8}
 
 
+def test_exact_copies_after_a_file_was_replaced_and_an_old_one_landed(spark, tmp_path):
+    folder, root = tmp_path / "documents", str(tmp_path / "state")
+    folder.mkdir()
+
+    def land(name: str, texts: dict, age_days: int) -> None:
+        columns = {"doc_id": list(texts), "text": list(texts.values())}
+        pq.write_table(pa.table(columns), folder / name)
+        then = time.time() - age_days * 86400
+        os.utime(folder / name, (then, then))
+
+    def marked() -> dict:
+        exact_dedup.keep_one_per_text(spark, str(folder), root)
+        documents = spark.read.parquet(str(folder))
+        return {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.mark_copies(documents, root).collect()}
+
+    land("a.parquet", {1: "one", 2: "one"}, 1)
+    assert marked() == {1: (1, 2), 2: (1, 2)}
+    land("b.parquet", {3: "one", 4: "four"}, 30)
+    assert marked() == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
+    land("a.parquet", {1: "new", 2: "four"}, 0)
+    assert marked() == {1: (1, 1), 2: (2, 2), 3: (3, 1), 4: (2, 2)}
+    land("c.parquet", {5: "not streamed"}, 0)
+    with pytest.raises(Exception, match="in no group"):
+        exact_dedup.mark_copies(spark.read.parquet(str(folder)), root).collect()
+
+
 def test_boilerplate_lines_go_from_every_page(spark):
     rows = [(i, f"Menu\n{'own words ' * 5}{i}\nshared by two {i % 20}\n", f"s{i}") for i in range(12)]
     rows += [(20, "Menu", "s1"), (21, None, "s2"), (22, "", None), (23, "Menu\nab", "s3")]
