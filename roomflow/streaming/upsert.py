@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..sources.sinks import VersionedTable, path_exists
 
@@ -60,12 +61,17 @@ def start_upsert_stream(updates: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
-def read_latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    """Current table: per key, the row of the newest micro-batch that changed it."""
+def read_latest(spark: SparkSession, root: str, keys: Sequence[str],
+                schema: StructType | None = None) -> DataFrame:
+    """Current table: per key, the row of the newest micro-batch that changed it.
+
+    Pass the rows' ``schema`` where the log may still be without any row.
+    """
     changes = f"{root.rstrip('/')}/changes"
     if not path_exists(spark, changes):
         raise FileNotFoundError(f"no change log under {root}")
-    log = spark.read.parquet(changes)
+    reader = spark.read.schema(schema.add("batch_id", "long")) if schema else spark.read
+    log = reader.parquet(changes)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max(F.struct("batch_id", *values)).alias("_s")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
