@@ -27,34 +27,57 @@ from ..session import ship_package
 # Split pattern that the rank files were made for.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _ODD_SPACE = regex.compile(r" (?:\s|$)")
-CACHED_STRETCHES = 800_000
-CHUNK_CHARS = 1 << 20
+# Memory that a worker keeps for stretches it has seen, and what one takes besides its text and ids.
+CACHE_BYTES, ENTRY_BYTES = 32 << 20, 200
+CHUNK_CHARS = 1 << 18
 # Pieces beyond this many bytes are merged one by one.
 LONG_PIECE = 256
 # Above every rank; times LONG_PIECE it still fits 32 bits.
 _NONE = np.int32(1 << 22)
 
 
-class BytePairs:
-    """The vocabulary and merge ranks of one tokenizer."""
+def _token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank)
+            for token, rank in map(bytes.split, filter(None, rank_file.splitlines()))}
+
+
+class Tokens:
+    """The bytes of every token, which is all that decoding needs."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in map(bytes.split, filter(None, rank_file.splitlines()))}
-        self.split = regex.compile(PATTERN).findall
-        self.ranks = ranks
-        in_order = sorted(ranks.items(), key=lambda item: item[1])
+        in_order = sorted(_token_ranks(rank_file).items(), key=lambda item: item[1])
         self.known_ids = np.array([rank for _, rank in in_order])
         self.token_bytes = np.frombuffer(b"".join(token for token, _ in in_order), np.uint8)
         self.token_lengths = np.array([len(token) for token, _ in in_order])
         self.token_ends = np.cumsum(self.token_lengths)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that the ids stand for."""
+        if not ids:
+            return b""
+        at = np.searchsorted(self.known_ids, np.frombuffer(ids, "<u4"))
+        lengths = self.token_lengths[at]
+        shift = np.repeat(self.token_ends[at] - np.cumsum(lengths), lengths)
+        return self.token_bytes[np.arange(len(shift)) + shift].tobytes()
+
+
+class BytePairs:
+    """The merge ranks of one tokenizer."""
+
+    def __init__(self, rank_file: bytes):
+        self.split = regex.compile(PATTERN).findall
+        self.ranks = ranks = _token_ranks(rank_file)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {(ranks[t[:i]] << 32) | ranks[t[i:]]: rank for t, rank in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.rank_of = pairs
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
+        self.known_bytes = 0
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = (left.astype(np.int64) << 32) | right
@@ -174,29 +197,21 @@ class BytePairs:
         self.known.update(zip(pieces, self.merge([p.encode() for p in pieces])))
         for stretch, own in split.items():
             self.known[stretch] = b"".join([self.known[p] for p in own])
+        self.known_bytes += sum(ENTRY_BYTES + len(s) + len(self.known[s]) for s in pieces.union(split))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; stretches seen lately come from a bounded cache."""
-        if len(self.known) > CACHED_STRETCHES:
-            self.known = {"": b""}
+        if self.known_bytes > CACHE_BYTES:
+            self._forget()
         cut = [self._stretches(t) for t in texts]
         self._learn(set().union(*cut).difference(self.known))
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids stand for."""
-        if not ids:
-            return b""
-        at = np.searchsorted(self.known_ids, np.frombuffer(ids, "<u4"))
-        lengths = self.token_lengths[at]
-        shift = np.repeat(self.token_ends[at] - np.cumsum(lengths), lengths)
-        return self.token_bytes[np.arange(len(shift)) + shift].tobytes()
-
 
 @functools.lru_cache(maxsize=2)
-def _byte_pairs(rank_file: bytes) -> BytePairs:
-    """The tokenizer of a rank file, built once per Python worker."""
-    return BytePairs(rank_file)
+def _built(kind: type, rank_file: bytes):
+    """``kind`` for a rank file, built once per Python worker."""
+    return kind(rank_file)
 
 
 def _chunks(texts: list[str]) -> Iterator[list[str]]:
@@ -216,15 +231,15 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def _mapped(df: DataFrame, rank_file: bytes, take: str, name: str, convert) -> DataFrame:
-    """``df`` plus the binary column ``name`` that ``convert`` makes of lists of ``take``."""
+def _mapped(df: DataFrame, rank_file: bytes, kind: type, take: str, name: str, convert) -> DataFrame:
+    """``df`` plus the binary column ``name`` that ``convert`` makes of ``take`` with a ``kind`` of tokenizer."""
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _byte_pairs(shared.value)
+        tokenizer = _built(kind, shared.value)
         for batch in batches:
-            made = pa.array(convert(pairs, batch.column(take)), pa.binary())
+            made = pa.array(convert(tokenizer, batch.column(take)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, name])
 
     # Ids are unaffected by the order of columns; a clashing column is replaced.
@@ -236,18 +251,19 @@ def _mapped(df: DataFrame, rank_file: bytes, take: str, name: str, convert) -> D
 def encode_documents(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """``documents`` plus ``tokens``: the text's ids as little-endian unsigned 32-bit integers.
 
-    NULL and empty texts have no ids. Strings of special tokens are ordinary text.
+    NULL and empty texts have no ids. Strings of special tokens are ordinary
+    text. A column already named ``tokens`` is replaced, others pass through.
     """
     def convert(pairs: BytePairs, column: pa.Array) -> list[bytes]:
         texts = ["" if t is None else t for t in column.to_pylist()]
         return [ids for some in _chunks(texts) for ids in pairs.encode(some)]
 
-    return _mapped(documents, rank_file, "text", "tokens", convert)
+    return _mapped(documents, rank_file, BytePairs, "text", "tokens", convert)
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``encoded`` plus ``decoded``: the UTF-8 bytes that ``tokens`` stand for."""
-    def convert(pairs: BytePairs, column: pa.Array) -> list[bytes]:
-        return [b"" if ids is None else pairs.decode(ids) for ids in column.to_pylist()]
+    def convert(tokens: Tokens, column: pa.Array) -> list[bytes]:
+        return [b"" if ids is None else tokens.decode(ids) for ids in column.to_pylist()]
 
-    return _mapped(encoded, rank_file, "tokens", "decoded", convert)
+    return _mapped(encoded, rank_file, Tokens, "tokens", "decoded", convert)

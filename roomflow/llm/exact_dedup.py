@@ -39,6 +39,13 @@ def _digested(documents: DataFrame) -> DataFrame:
         .withColumn("digest", F.sha2("content", 256)))
 
 
+def _groups(digested: DataFrame) -> DataFrame:
+    """digest, best copy and number of copies of every text."""
+    best = F.min(F.struct((-F.col("length")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"),
+                          "doc_id", "locator")).alias("best")
+    return digested.groupBy("digest").agg(best, F.count("*").alias("group_size"))
+
+
 def _seen_files(spark: SparkSession, root: str) -> VersionedTable:
     """Files (path, length, modificationTime) of the groups under ``root``, and the ``state`` folder they are in."""
     return VersionedTable(spark, f"{root}/files")
@@ -69,11 +76,7 @@ def keep_one_per_text(spark: SparkSession, landing: str, root: str,
     reader = spark.readStream.schema(DOCUMENT_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    best = F.min(F.struct((-F.col("length")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"),
-                          "doc_id", "locator")).alias("best")
-    groups = (_digested(reader.parquet(landing)).groupBy("digest")
-              .agg(best, F.count("*").alias("group_size")))
-    start_upsert_stream(groups, state, f"{state}/checkpoint").awaitTermination()
+    start_upsert_stream(_groups(_digested(reader.parquet(landing))), state, f"{state}/checkpoint").awaitTermination()
 
 
 def mark_copies(documents: DataFrame, root: str) -> DataFrame:
@@ -88,7 +91,8 @@ def mark_copies(documents: DataFrame, root: str) -> DataFrame:
     """
     rows = _digested(documents)
     spark = documents.sparkSession
-    groups = read_latest(spark, f"{root}/{_seen_files(spark, root).read().first().state}", ["digest"])
+    groups = read_latest(spark, f"{root}/{_seen_files(spark, root).read().first().state}", ["digest"],
+                         _groups(rows).schema)
     # Equal texts collapse before the shuffle, so each text is sent once however many copies it has.
     clashes = (rows.select("digest", "content").distinct().groupBy("digest")
                .agg(F.count("*").alias("texts")).where("texts > 1"))

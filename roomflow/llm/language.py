@@ -159,7 +159,7 @@ def _text_chunks(texts: list[str | None]) -> Iterator[list[str]]:
 
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModels:
-    """Models from the text and non-null lang of the ``per_language`` documents of each language whose ids hash lowest.
+    """Models from the text and non-null lang of about ``per_language`` documents of each language, drawn by id.
 
     Of these, one in ten is set aside to calibrate: the score's sharpness is
     the one under which the true languages are likeliest, and a language
@@ -169,13 +169,13 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     """
     spark = labelled.sparkSession
     ship_package(spark)
-    usable = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    names = [r.lang for r in usable.select("lang").distinct().collect()]
-    if not names:
-        return LanguageModels([], [], [], [], [])
-    lowest = [usable.where(F.col("lang") == name).orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
-              .limit(per_language) for name in names]
-    sample = functools.reduce(DataFrame.union, lowest).withColumn(
+    usable = labelled.where("lang is not null and doc_id is not null").select("doc_id", "text", "lang")
+    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
+    # A share of each language by the hash of ids, so that no task gathers candidates.
+    drawn = functools.reduce(Column.__or__, [(F.col("lang") == name) & (share < per_language / n)
+                                             for name, n in sizes.items()], F.lit(False))
+    sample = usable.where(drawn & F.col("text").isNotNull()).withColumn(
         "aside", F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(10)) == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +196,8 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
         own = langs == name
         order = np.argsort(grams[own])
         counts[name] = (grams[own][order], rows.column("n").to_numpy()[own][order])
+    if not counts:
+        return LanguageModels([], [], [], [], [])
     models = _smoothed(counts)
 
     shared = spark.sparkContext.broadcast(models)

@@ -48,7 +48,7 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site: st
     Lines are compared without surrounding white space; blank lines are never
     boilerplate. NULL text stays NULL with 0 lines, and a NULL site counts as
     one site. A document of nothing but boilerplate is left with an empty text.
-    No row is dropped.
+    No row is dropped. Columns already named ``n_lines`` and ``n_cut`` are replaced.
     """
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
     lines = (keyed.select("_key", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
@@ -64,7 +64,7 @@ def strip_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site: st
     touched = F.col("_known").isNotNull()
     rest = F.array_join(cut, "\n")
     columns = [F.when(touched, rest).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-               for c in documents.columns]
+               for c in documents.columns if c not in ("n_lines", "n_cut")]
     return (keyed.join(found, "_key", "left").withColumn("_lines", parts)
             .select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
                     F.when(touched, F.size("_lines") - F.size(cut)).otherwise(0).alias("n_cut")))

@@ -40,10 +40,10 @@ def _differing_bits(similarity: float) -> float:
 
 # Estimates have a standard error of about 0.04 at 0.8; pairs this far below are no links.
 MOST_BITS = _differing_bits(0.6)
-# Two edited copies, each with a similarity of 0.8 to their original, have one of about 0.65.
-MOST_BITS_OF_COPIES = _differing_bits(0.5)
+# Where no text confirms what sketches say, pages that only share a long banner must stay apart.
+MOST_BITS_OF_COPIES = _differing_bits(0.78)
 # A task compares two blocks of about so many nodes, or shingles, at a time.
-BLOCK_NODES, BLOCK_SHINGLES = 2048, 1 << 20
+BLOCK_NODES, BLOCK_SHINGLES = 2048, 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -211,6 +211,12 @@ def _links_of_outer_nodes(rooted: DataFrame, sets: DataFrame, percent: int) -> D
             .applyInArrow(_joining_links(percent), "a bigint, b bigint"))
 
 
+def _with_hubs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every node with the hubs ``low`` and ``high`` of its buckets."""
+    return (buckets.select(F.col("node").alias("x"), F.explode(F.array("low", "high")).alias("y")).where("x != y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) of every node of ``links`` (a, b); the nodes of one component share a root.
 
@@ -262,9 +268,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     met = nodes.join(buckets.select("node").distinct(), "node").select("node", "key", "sketch")
     sets = checkpointed(_with_sets(met, documents, size))
 
-    with_hubs = (buckets.select(F.col("node").alias("x"), F.explode(F.array("low", "high")).alias("y")).where("x != y")
-                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = checkpointed(_linked(with_hubs, sets, percent))
+    links = checkpointed(_linked(_with_hubs(buckets), sets, percent))
     roots = connected_components(links)
     # Up to three nodes, the hubs have met all others.
     rooted = (buckets.where("n > 3").select("bucket", "node").join(roots, "node", "left")
@@ -285,25 +289,26 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates."""
+    """``documents`` with one document of each group of near duplicates; of rows equal in id and text, one stays."""
     kept = near_duplicates(documents, size, percent).where("kept").select(F.col("key").alias("_key")).distinct()
     keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, "_key", "left_semi").select(*documents.columns)
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
 
 
 def one_copy_per_page(documents: DataFrame, size: int = 5) -> DataFrame:
     """``key`` of the documents that are left when copies and edited copies of a page count once.
 
-    Similarity is estimated from sketches, without a second look at the texts.
-    Each document is compared with the lowest one of each of its buckets only,
-    so a large group may keep a few copies. Documents without words are left out.
+    Copies have an estimated similarity of 0.8, by their sketches alone. Each
+    document is compared with the lowest and the highest one of each of its
+    buckets, and copies of copies count as one page. Documents without words
+    are left out.
     """
     ship_package(documents.sparkSession)
     nodes = checkpointed(_sketched(documents, size).where("n_shingles > 0").groupBy("node")
                          .agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"),
                               F.any_value("sketch").alias("sketch")))
-    in_band = nodes.select(F.col("node").alias("b"), F.explode("bands").alias("bucket"))
-    lowest = in_band.groupBy("bucket").agg(F.count("*").alias("n"), F.min("b").alias("a")).where("n > 1")
-    pairs = in_band.join(lowest, "bucket").where("a < b").select("a", "b").distinct()
-    copies = _alike(pairs, nodes, MOST_BITS_OF_COPIES).select(F.col("b").alias("node"))
-    return nodes.join(copies, "node", "left_anti").select("key")
+    in_band = nodes.select("node", F.explode("bands").alias("bucket"))
+    hubs = (in_band.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+            .where("n > 1"))
+    copies = connected_components(_alike(_with_hubs(in_band.join(hubs, "bucket")), nodes, MOST_BITS_OF_COPIES))
+    return nodes.join(copies.where("node != root"), "node", "left_anti").select("key")

@@ -21,7 +21,7 @@ from ..session import ship_package
 from .arrays import Chunk, covered, repeated, rolling, span_hash, text_chunks
 
 SAMPLE_PER_CLASS = 600
-SAMPLE_LINES = 16
+SAMPLE_LINES = 32
 MIN_CONTENT_SHARE = 0.5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -183,25 +183,29 @@ def fit_line_field(sequences: list[tuple[np.ndarray, int]], rounds: int = 150,
 
 
 def learn_line_field(documents: DataFrame, labels: DataFrame,
-                     per_class: int = SAMPLE_PER_CLASS) -> LineField:
+                     per_class: int = SAMPLE_PER_CLASS, max_lines: int = SAMPLE_LINES) -> LineField:
     """Fit the field on the ``per_class`` good and poor documents whose ids hash lowest.
 
-    ``labels`` has doc_id and quality (1 good, 0 poor). Of a sampled document
-    at most ``SAMPLE_LINES`` lines enter the fit. Only line features reach the driver.
+    ``labels`` has doc_id and quality (1 good, 0 poor). A sampled document with
+    more than ``max_lines`` lines enters the fit with so many consecutive ones,
+    from a place that its id's hash draws. Only line features reach the driver.
     """
     ship_package(documents.sparkSession)
     rated = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     some = [rated.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
             for q in (0, 1)]
-    sample = documents.select("doc_id", "text").join(some[0].union(some[1]), "doc_id")
+    sample = documents.select("doc_id", "text").join(some[0].union(some[1]), "doc_id").withColumn(
+        "draw", F.pmod(F.xxhash64("doc_id", F.lit("lines")), F.lit(1 << 20)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            quality = batch.column("quality").to_pylist()
+            quality, draw = batch.column("quality").to_pylist(), batch.column("draw").to_pylist()
             for chunk in text_chunks(batch.column("text")):
                 _, lines = measure(chunk)
                 for i in range(len(chunk.start)):
-                    own = lines.features[slice(*np.searchsorted(lines.text, [i, i + 1]))][:SAMPLE_LINES]
+                    own = lines.features[slice(*np.searchsorted(lines.text, [i, i + 1]))]
+                    start = draw[chunk.first + i] % max(1, len(own) - max_lines + 1)
+                    own = own[start:start + max_lines]
                     if len(own):
                         yield pa.RecordBatch.from_pydict({
                             "quality": [quality[chunk.first + i]], "features": [own.ravel().tolist()]})

@@ -110,11 +110,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return lower, F.regexp_extract(F.substr(rest, F.char_length(host) + 1), r"^[^?#]*", 0)
 
 
-def _candidates(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every key under which a URL could be listed, longest first."""
+def _candidates(host: Column, path: Column, host_labels: Sequence[int], path_lengths: Sequence[int]) -> Column:
+    """Every key under which a URL could be listed, longest first; rules have these label counts and path lengths."""
     labels = F.split(host, r"\.", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.filter(F.array(*[F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), "."))
+                                  for n in host_labels]), lambda s: s.isNotNull())
     prefixes = F.filter(F.array(*[F.when(F.char_length(path) >= n, F.substring(path, 1, n))
                                   for n in path_lengths]), lambda p: p.isNotNull())
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
@@ -139,7 +139,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow
         return parted.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
     verdicts = {r.host + r.path: r.verdict for r in rules}
     lengths = sorted({len(r.path) for r in rules})
-    keyed = parted.withColumn("_keys", _candidates(F.col("host"), F.col("path"), lengths))
+    host_labels = sorted({r.host.count(".") + 1 for r in rules})
+    keyed = parted.withColumn("_keys", _candidates(F.col("host"), F.col("path"), host_labels, lengths))
     universe = keyed.select(F.explode("_keys").alias("key")).distinct().select(
         "key", *[h.alias(n) for h, n in zip(_key_hashes(F.col("key")), "ab")])
     names = spark.createDataFrame([(k,) for k in verdicts], "key string").select(

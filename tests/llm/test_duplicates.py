@@ -160,6 +160,33 @@ def test_boilerplate_lines_go_from_every_page(spark):
     assert all(r.n_cut == 0 for r in line_dedup.strip_boilerplate(pages, min_sites=13).collect())
 
 
+@pytest.mark.parametrize("own_words", [10, 15, 30])
+def test_a_banner_on_short_pages_goes(spark, own_words):
+    """Pages that share a long banner are no copies of each other."""
+    banner = " ".join(prose(7, 45))
+    texts = [" ".join(prose(400 + i, own_words)) for i in range(20)]
+    pages = spark.createDataFrame([(i, f"{banner}\n{t}", f"s{i}", "x") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, source string, n_cut string")
+    cut = line_dedup.strip_boilerplate(pages)
+    assert cut.columns == ["doc_id", "text", "source", "n_lines", "n_cut"]
+    assert {r.doc_id: r.text for r in cut.collect()} == dict(enumerate(texts))
+
+
+def test_exact_copies_of_an_empty_table(spark, tmp_path):
+    landing, root = str(tmp_path / "documents"), str(tmp_path / "state")
+    spark.createDataFrame([], exact_dedup.DOCUMENT_SCHEMA).write.parquet(landing)
+    exact_dedup.keep_one_per_text(spark, landing, root)
+    marked = exact_dedup.mark_copies(spark.read.schema(exact_dedup.DOCUMENT_SCHEMA).parquet(landing), root)
+    assert marked.count() == 0
+
+
+def test_near_duplicate_rows_keep_one(spark):
+    """Rows equal in id and text are one document."""
+    text = " ".join(prose(8, 60))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text + " end"), (None, None)], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in near_dedup.drop_near_duplicates(rows).collect()) == [0, 1]
+
+
 def test_edited_copies_on_many_sites_stay_near_duplicates(spark):
     """Lines of a page copied to many sites stay, while a menu of several lines goes from all pages."""
     menu = ["Home", "News from the city", "About us"]

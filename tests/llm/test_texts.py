@@ -38,6 +38,12 @@ def test_texts_without_letters_and_without_examples(documents):
     assert [found[i].lang_pred for i in (6, 7, 8, 9)] == ["und", "und", "und", "en"]
 
 
+def test_languages_of_texts_without_letters(spark):
+    lone = spark.createDataFrame([(1, "123", "en"), (2, None, "de")], "doc_id long, text string, lang string")
+    models = language.learn_languages(lone)
+    assert {r.lang_pred for r in language.identify_languages(lone, models).collect()} == {"und"}
+
+
 def test_quality_verdicts_follow_the_ratings(spark, mid_dir):
     rated = jobs.judge_documents(spark, mid_dir).join(
         spark.read.parquet(os.path.join(mid_dir, "labels.parquet")), "doc_id").where("not base_failed")
@@ -56,7 +62,7 @@ def test_statistics_without_examples(documents):
 def test_url_rules(spark):
     urls = {"https://A.Example.org/es/1?x=/": ("block", "example.org/es/"), "http://x.org/en/1": ("allow", "org/"),
             "http://shop.com/de/": ("block", "com/de/"), "http://shop.com": ("allow", None), "com/de/": ("allow", None),
-            "http://dotcom/de/": ("allow", None), "": ("allow", None), None: ("allow", None)}
+            "http://dotcom/de/": ("allow", None), "http://" + "a." * 8000 + "com/de/": ("block", "com/de/"), "": ("allow", None), None: ("allow", None)}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     found = url_filter.filter_urls(pages, jobs.URL_RULES).orderBy("page_id").collect()
     assert [(r.verdict, r.rule) for r in found] == list(urls.values())
