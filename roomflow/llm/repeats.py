@@ -94,6 +94,12 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
         for batch in batches:
             for _, _, found in anchored(batch):
                 grams, n = np.unique(found.gram, return_counts=True)
+                if not within:
+                    # Anchors of one document, which is never split over chunks, count once.
+                    order = np.argsort(found.gram, kind="stable")
+                    text = found.text[order]
+                    ends = np.cumsum(n)
+                    n = 1 + (text[ends - 1] != text[ends - n])
                 yield pa.RecordBatch.from_pydict({"anchor": grams.view(np.int64), "n": n})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +134,15 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
                 joins[1:] &= at[done][1:] == past[done][:-1]
                 heads = np.flatnonzero(~joins)
                 tails = np.append(heads[1:], len(done))[:len(heads)] - 1
+                # Only whole strings are looked up by where they end; words show it themselves.
+                until = past[sent] if within else np.zeros_like(sent)
                 data = chunk.data.tobytes()
                 spans = zip(own.start[first[sent]].tolist(), own.end[last[sent] + window - 1].tolist())
                 rows = np.concatenate([done[heads], sent])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(found.gram[hit[rows]].view(np.int64)), pa.array(keys[chunk.first + text[rows]]),
-                    pa.array(doc[rows]), pa.array(at[rows]), pa.array(np.concatenate([past[done[tails]], past[sent]])),
+                    pa.array(doc[rows]), pa.array(at[rows]),
+                    pa.array(np.concatenate([past[done[tails]], until])),
                     pa.array([None] * len(heads) + [data[a:b] for a, b in spans], pa.binary()),
                 ], names=["anchor", "key", "doc", "at", "past", "stretch"])
 
