@@ -131,18 +131,22 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*requests.columns)).alias("held"))
     held = checkpointed(held)
     depth = held.agg(F.max(F.length("node"))).first()[0]
-    # Every node on the way to a requested leaf.
-    wanted = held.select(F.explode(F.transform(F.sequence(F.lit(0), F.length("node")),
-                                               lambda n: F.substr("node", F.lit(1), n))).alias("node")).distinct()
+    # The children that lead from each node to a requested leaf, other than leaves themselves.
+    inner = held.select(F.explode(F.transform(F.sequence(F.lit(0), F.length("node")),
+                                              lambda n: F.substr("node", F.lit(1), n))).alias("inner")).distinct()
+    last = F.length("inner") - 1
+    branches = checkpointed(inner.where("inner != ''").groupBy(F.substr("inner", F.lit(1), last).alias("node"))
+                            .agg(F.collect_list(F.right("inner", F.lit(1))).alias("digits")))
     records = manifest.records.dropDuplicates(["digest"])
     nodes = spark.createDataFrame([("", manifest.root, [])], f"node string, digest string, beside array<{step}>")
     entered = []
     for _ in range(0 if depth is None else depth + 1):
-        opened = checkpointed(nodes.join(wanted, "node", "left_semi").join(records, "digest"))
-        entered.append(opened.select("node", "beside", "children"))
-        nodes = opened.select("node", "beside", "children", F.posexplode("children").alias("at", "digest")).select(
-            F.concat("node", F.substr(F.lit(DIGITS), F.col("at") + 1, F.lit(1))).alias("node"), "digest",
-            F.concat("beside", F.array(_others(F.col("children"), F.col("at") + 1))).alias("beside"))
+        opened = checkpointed(nodes.join(records, "digest").select("node", "beside", "children"))
+        entered.append(opened)
+        at = F.instr(F.lit(DIGITS), F.col("digit"))
+        nodes = opened.join(branches, "node").withColumn("digit", F.explode("digits")).select(
+            F.concat("node", "digit").alias("node"), F.element_at("children", at).alias("digest"),
+            F.concat("beside", F.array(_others(F.col("children"), at))).alias("beside"))
     lone = requests.where("way = ''").withColumn("proof", F.array().cast(f"array<{step}>"))
     if not entered:
         return lone
