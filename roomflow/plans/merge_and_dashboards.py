@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import marts
 from ..operators.clean import CLEAN_COLUMNS, clean_listings, position_and_fee as _position_and_fee
+from ..operators.matching import match_rooms
 from ..operators.merge import duplicate_groups, merge_feeds as _merge_feeds
 from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, table_root
 from ..sources.snapshots import read_snapshot
@@ -46,6 +47,12 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(t.stored_rooms, read_snapshot(t.feed_b_snapshots))
 
 
+def match_rooms_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms that stand on both feeds although their adverts differ, which the merge keeps apart."""
+    t = Inputs(spark, data_dir)
+    return match_rooms(t.stored_rooms, read_snapshot(t.feed_b_snapshots))
+
+
 def build_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listing table, written once so that the dashboards share it."""
     table = VersionedTable.named(spark, "clean_listings")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 from collections import Counter
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import model as m
 from roomflow.operators.cells import rooms_in_cells
+from roomflow.operators.matching import match_rooms
 from roomflow.operators.nearby import nearby_facilities
 from roomflow.operators.ranking import rank_by
-from roomflow.operators.snapshot_labels import label_novel_rows, label_vanished
+from roomflow.operators.snapshot_labels import label_novel_rows, label_vanished, listing_spells
 from roomflow.operators.sync import diff_ids, next_listing_table, sync_counts
 from roomflow.plans import feed_a
 from roomflow.settings import FACILITY_RADII_M
@@ -48,6 +50,55 @@ def test_radius_join_equals_brute_force(spark):
             assert row[f"nearest_{kind}_distance"] == want
 
 
+def test_radius_join_across_the_antimeridian_and_at_the_poles(spark):
+    rng = random.Random(4)
+    rooms, places = [], []
+    for lat, lon in ((10, 179.9995), (10, -179.9995), (89.999, 20), (-89.9995, -100), (90, 0), (-90, 77), (88, 180),
+                     (0, -180), (60, 0)):
+        for side in (rooms, places):
+            side += [(max(-90.0, min(90.0, lat + rng.uniform(-0.004, 0.004))),
+                      (lon + rng.uniform(-0.004, 0.004) * (1 if abs(lat) < 80 else 3e4) + 180) % 360 - 180) for _ in range(12)]
+            side.append((float(lat), float(lon)))
+    rdf = spark.createDataFrame([(str(i), *p) for i, p in enumerate(rooms)], "room_id string, latitude double, longitude double")
+    pdf = spark.createDataFrame([(i, "cafe", *p) for i, p in enumerate(places)],
+                                "poi_id long, kind string, latitude double, longitude double")
+    found = {r.room_id: r.cafe_count for r in nearby_facilities(rdf, pdf).collect()}
+    want = {str(i): sum(_haversine(*r, *p) <= FACILITY_RADII_M["cafe"] for p in places) for i, r in enumerate(rooms)}
+    assert found == want and sum(want.values()) > 200
+
+
+def test_matching_rooms_equal_brute_force(spark):
+    """Differences on, inside and beyond every tolerance, in one tower and around it."""
+    rng = random.Random(6)
+    floors = ["3", "3층", "옥탑방", "옥탑", "B1", None]
+    side = lambda name, n: [(f"{name}{rng.randrange(n)}", 37.5 + rng.choice([0, 0, rng.uniform(-0.003, 0.003)]), 127.0,
+                             rng.choice([20.0, 21.0, 21.01, 19.99, 35.5, None]), rng.choice([0, 100, 500, 524, 525, 526]),
+                             rng.choice([0, 0, 40, 42, 45]), rng.choice(floors)) for _ in range(n)]
+    a, b = side("a", 150), side("b", 150)
+    schema = "room_id string, latitude double, longitude double, area double, deposit long, rent long, floor string"
+    plain = lambda f: {"옥탑방": "옥탑", "3층": "3"}.get(f, f)
+    want: dict = {}
+    for i, la, lo, ar, d, r, f in a:
+        for j, lb, lp, br, e, s, g in b:
+            if None in (ar, br, f, g) or plain(f) != plain(g) or abs(round(ar * 100) - round(br * 100)) > 100:
+                continue
+            distance = _haversine(la, lo, lb, lp)
+            if 100 * abs(d + 240 * r - e - 240 * s) <= 5 * (d + 240 * r) and distance <= 200:
+                want[i, j] = min(want.get((i, j), 999), distance)
+    found = match_rooms(spark.createDataFrame(a, schema), spark.createDataFrame(b + b[:9], schema)).collect()
+    assert len(found) == len(want) > 100
+    assert all(abs(want[r.room_id_a, r.room_id_b] - r.distance) < 1e-6 for r in found)
+
+
+def test_a_room_that_returns_has_two_spells(spark):
+    day = lambda n: dt.date(2027, 1, n)
+    rows = [(day(n), room) for room, days in {"a": (1, 2, 5, 9), "b": (2, 5), "c": (1, 9)}.items() for n in days]
+    rows = spark.createDataFrame(rows + rows[:2], "snapshot_date date, room_id string")
+    found = {tuple(r) for r in listing_spells(rows).collect()}
+    assert found == {("a", 1, day(1), day(9), 4, True, False), ("b", 1, day(2), day(5), 2, False, True),
+                     ("c", 1, day(1), day(1), 1, True, True), ("c", 2, day(9), day(9), 1, False, False)}
+
+
 def test_rooms_in_cells_picks_longest_cell(spark):
     rooms = [("a", 37.5665, 126.9780), ("b", 37.5665, 126.9780), ("c", 35.1, 129.0), ("d", None, 127.0)]
     long_cell = _geohash_reference(37.5665, 126.9780, 6)
