@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import recommend as rec
+from ..settings import COUNT_COLUMNS
 from .merge_and_dashboards import merged_listings
 
+# What searching and scoring read of a listing.
+SCORED_COLUMNS = ("room_id", "platform", "floor", "area", "deposit", "rent", "address", "direction",
+                  *COUNT_COLUMNS, "nearest_store_distance", "nearest_cafe_distance")
+
 
 def monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.with_monthly_cost(merged_listings(spark, data_dir))
@@ -31,3 +36,8 @@ def recommend_top_k(spark: SparkSession, data_dir: str, k: int = 20,
                     criteria: rec.Criteria = rec.Criteria()) -> DataFrame:
     scored = rec.score_recommendations(search_listings(spark, data_dir, criteria))
     return rec.recommend(scored, k)
+
+
+def recommend_for_renters(spark: SparkSession, data_dir: str, saved: DataFrame, renter: str, k: int = 20) -> DataFrame:
+    """The night's recommendations for all ``saved`` searches over the merged listings."""
+    return rec.recommend_for_all(merged_listings(spark, data_dir, SCORED_COLUMNS), saved, renter, k)

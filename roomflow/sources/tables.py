@@ -78,6 +78,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("longitude", _D))),
 }
 
+# Sweeps and fetches of the days after the first, told apart by their run date.
+for _later, _first in (("later_sweeps", "cell_sweeps"), ("later_payloads", "room_payloads")):
+    RAW_SCHEMAS[_later] = T.StructType(RAW_SCHEMAS[_first].fields + _fields(("run_date", T.DateType())))
+
 
 def conform_types(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
     """Columns of ``schema`` in its order and types; absent columns become NULL.
