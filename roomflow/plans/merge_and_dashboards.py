@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import marts
 from ..operators.clean import CLEAN_COLUMNS, clean_listings, position_and_fee as _position_and_fee
+from ..operators.fair_rent import estimate_rents
 from ..operators.matching import match_rooms
 from ..operators.merge import duplicate_groups, merge_feeds as _merge_feeds
 from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, table_root
@@ -47,6 +48,11 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(t.stored_rooms, read_snapshot(t.feed_b_snapshots))
 
 
+def estimate_fair_rent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean listing's rent beside the rent that comparable listings suggest."""
+    return estimate_rents(clean_plan(spark, data_dir))
+
+
 def match_rooms_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms that stand on both feeds although their adverts differ, which the merge keeps apart."""
     t = Inputs(spark, data_dir)
@@ -145,9 +151,14 @@ def refresh_dashboards(spark: SparkSession, data_dir: str, parallel: int = 6) ->
 
 
 def export_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the merged listings as one CSV file with a header and read it back."""
+    """Export the merged listings as one CSV file with a header and read it back.
+
+    The merge is written as a table first, so that only the file itself is one task's work.
+    """
+    rows = VersionedTable.named(spark, "merged_listings")
+    rows.replace(merged_listings(spark, data_dir))
     path = f"{table_root(spark, 'merged_listings_export')}"
-    export_csv(merged_listings(spark, data_dir), path, single_file=True)
+    export_csv(rows.read(), path, single_file=True)
     return read_csv_export(spark, path, LISTING_SCHEMA)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.register import REGISTER_COLUMNS, project_register, read_register_archives
+from ..sources.register import REGISTER_COLUMNS, project_register, read_register_archives, read_register_csv
 from ..sources.sinks import VersionedTable
 from ..sources.tables import Inputs
 
@@ -34,3 +34,8 @@ def ingest_register_archives(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def ingest_register_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the plain register download at ``path`` and replace the register table."""
+    table = VersionedTable.named(spark, REGISTER_TABLE)
+    table.replace(read_register_csv(spark, path))
+    return table.read()

@@ -173,18 +173,25 @@ class KeyedAppendTable:
         return bool(self.current_paths())
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
+
+
 def export_csv(df: DataFrame, root: str, single_file: bool = False) -> str:
     """CSV export with a header that reads back exactly (see :func:`read_csv_export`).
 
     Each export is a new version folder under ``root`` and replaces the
     previous one for readers. Quotes are doubled, fields with line feeds are
-    quoted, NULL is written as ``\\N`` and '' as a quoted empty field, so the
-    two stay distinct. ``single_file`` writes one file, which funnels the whole
-    export through one task; use it only where a consumer needs one file.
+    quoted, NULL is written as ``\\N`` and '' as a quoted empty field. A text's
+    leading backslash is doubled, so that no text looks like NULL.
+    ``single_file`` writes one file, which funnels the whole export through
+    one task; use it only where a consumer needs one file.
     Returns the folder written.
     """
     path = VersionedTable(df.sparkSession, root).next_path()
-    out = df.coalesce(1) if single_file else df
+    out = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    out = out.coalesce(1) if single_file else out
     (out.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("emptyValue", '""').option("nullValue", CSV_NULL)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -197,10 +204,11 @@ def read_csv_export(spark: SparkSession, root: str, schema) -> DataFrame:
     path = VersionedTable(spark, root).current_path()
     if path is None:
         raise FileNotFoundError(f"no committed export under {root}")
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("multiLine", True).option("emptyValue", "").option("nullValue", CSV_NULL)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path))
+    return _texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
