@@ -6,14 +6,13 @@
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.streams import stream_root
 from ..sources.tables import landing, table_path
-from . import bpe, exact_dedup, hard_negatives, language, line_dedup, merkle, mixing, near_dedup, quality, substring_dedup, suffix_dedup, toxicity, url_filter
+from . import bpe, exact_dedup, language, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, toxicity, url_filter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
@@ -101,27 +100,6 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents.select("doc_id", "text", aside), model).drop("text")
 
 
-def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth vector, with a seventh of the labels off by one.
-
-    The shifted labels stand for the annotation errors that mining must cope with.
-    """
-    vectors = _table(spark, data_dir, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("id") % 100 == 0)
-
-
-def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every document still matches the dataset's manifest, after a trial in which a fifth is altered.
-
-    The trial presents every fifth document, by the checksum of its id, with A-Z in lower case.
-    """
-    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    presented = F.when(altered, lowered).otherwise(F.col("text"))
-    return merkle.check_documents(_table(spark, data_dir, "documents"), presented)
-
-
 def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy to keep; files that landed since the last run are streamed in first."""
     folder, pattern = landing(spark, data_dir, "documents")
