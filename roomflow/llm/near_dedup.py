@@ -239,12 +239,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select("a", F.least("next", lowest("a", step))["to"].alias("to")))
         second = first.select(F.col("a").alias("to"), F.col("to").alias("then"))
         joins = checkpointed(first.join(second, "to").select("a", F.col("then").alias("to")))
-        roots = (roots.join(joins.withColumnRenamed("a", "root"), "root", "left")
-                 .select("node", F.coalesce("to", "root").alias("root")))
+        # Written every round, so that plans stay short however many rounds there are.
+        roots = checkpointed(roots.join(joins.withColumnRenamed("a", "root"), "root", "left")
+                             .select("node", F.coalesce("to", "root").alias("root")))
         ends = joins.select(F.col("a").alias("b"), F.col("to").alias("other"))
         links = checkpointed(links.join(joins, "a").join(ends, "b").where("to != other")
                              .select(F.col("to").alias("a"), F.col("other").alias("b")).distinct())
-    return checkpointed(roots)
+    return roots
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -300,8 +301,8 @@ def one_copy_per_page(documents: DataFrame, size: int = 5) -> DataFrame:
 
     Copies have an estimated similarity of 0.8, by their sketches alone. Each
     document is compared with the lowest and the highest one of each of its
-    buckets, and copies of copies count as one page. Documents without words
-    are left out.
+    buckets and left out if it copies a lower one, so a large group may keep a
+    few copies. Documents without words are left out.
     """
     ship_package(documents.sparkSession)
     nodes = checkpointed(_sketched(documents, size).where("n_shingles > 0").groupBy("node")
@@ -310,5 +311,5 @@ def one_copy_per_page(documents: DataFrame, size: int = 5) -> DataFrame:
     in_band = nodes.select("node", F.explode("bands").alias("bucket"))
     hubs = (in_band.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
             .where("n > 1"))
-    copies = connected_components(_alike(_with_hubs(in_band.join(hubs, "bucket")), nodes, MOST_BITS_OF_COPIES))
-    return nodes.join(copies.where("node != root"), "node", "left_anti").select("key")
+    copies = _alike(_with_hubs(in_band.join(hubs, "bucket")), nodes, MOST_BITS_OF_COPIES)
+    return nodes.join(copies.select(F.col("b").alias("node")), "node", "left_anti").select("key")

@@ -106,8 +106,12 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for chunk, _, found in anchored(batch):
+                # An anchor that a text repeats is sent once.
+                order = np.lexsort((found.gram, found.text))
+                gram, text = found.gram[order], found.text[order]
+                new = (np.diff(text, prepend=-1) != 0) | (np.diff(gram, prepend=~gram[:1]) != 0)
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": found.gram.view(np.int64), "key": keys[chunk.first + found.text]})
+                    "anchor": gram[new].view(np.int64), "key": keys[chunk.first + text[new]]})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
