@@ -18,6 +18,7 @@ only links that join components.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpointed, ship_package
+from ..session import checkpointed, ensure_checkpoint_dir, ship_package
+from ..sources.sinks import VersionedTable
 from .arrays import Chunk, mix, rolling, span_hash, text_chunks
 
 BANDS, ROWS = 30, 5
@@ -225,12 +227,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     joined nodes remain. Odd rounds rank nodes by id, which folds groups
     around a hub at once, even rounds by a hash, under which long chains
     shrink by a constant factor.
+
+    Each round's links are written as a table in the shared checkpoint folder.
+    A checkpoint would keep the planner's size estimate, whose number of digits
+    the joins of a round triple, until planning takes minutes and much memory.
     """
     def lowest(column: str, step: int):
         rank = F.xxhash64(F.lit(step), column) if step % 2 == 0 else F.col(column)
         return F.struct(rank.alias("rank"), F.col(column).alias("to"))
 
-    links = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
+    spark = links.sparkSession
+    remaining = VersionedTable(spark, f"{ensure_checkpoint_dir(spark)}/links-{uuid.uuid4().hex}")
+    remaining.replace(links.select("a", "b").union(links.select("b", "a")).distinct())
+    links = remaining.read()
     roots = links.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     step = 0
     while not links.isEmpty():
@@ -243,8 +252,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = checkpointed(roots.join(joins.withColumnRenamed("a", "root"), "root", "left")
                              .select("node", F.coalesce("to", "root").alias("root")))
         ends = joins.select(F.col("a").alias("b"), F.col("to").alias("other"))
-        links = checkpointed(links.join(joins, "a").join(ends, "b").where("to != other")
-                             .select(F.col("to").alias("a"), F.col("other").alias("b")).distinct())
+        remaining.replace(links.join(joins, "a").join(ends, "b").where("to != other")
+                          .select(F.col("to").alias("a"), F.col("other").alias("b")).distinct())
+        links = remaining.read()
     return roots
 
 
