@@ -95,6 +95,8 @@ def test_components_of_a_chain(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = near_dedup.connected_components(chain)
     assert roots.count() == 201 and roots.select("root").distinct().count() == 1
+    # The planner's size estimate gains a few digits a round; it must not multiply them.
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 500
 
 
 @pytest.mark.parametrize("block", [2048, 4])
