@@ -8,8 +8,9 @@ text around the anchor that its windows span is sent to where the anchor's
 other stretches are, and ``compare`` finds the windows that occur earlier.
 
 Equal stretches of one chunk of documents are compared on the spot and only
-the first of them is sent, so a passage that a large part of all documents
-share does not gather in one task.
+the first of them is sent. The windows of an anchor with very many places are
+sent one by one, each to a task of its own content. So neither a passage nor a
+phrase that a large part of all documents share gathers in one task.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 @dataclass
 class Anchors:
-    """Anchors of a chunk: gram hash, text, and first and last unit at which a window with it starts."""
+    """Anchors of a chunk: gram hash, text, place, and first and last unit at which a window with it starts."""
 
     gram: np.ndarray
     text: np.ndarray
+    place: np.ndarray
     first: np.ndarray
     last: np.ndarray
 
@@ -54,7 +56,7 @@ def winnow(grams: np.ndarray, text_of: np.ndarray, window: int, gram: int) -> An
     at = (lowest[inside] & _LOW).astype(np.int64)
     begins = np.flatnonzero(np.diff(at, prepend=-1))
     ends = np.append(begins[1:], len(at)) - 1 if len(at) else begins
-    return Anchors(grams[at[begins]], text_of[at[begins]], inside[begins], inside[ends])
+    return Anchors(grams[at[begins]], text_of[at[begins]], at[begins], inside[begins], inside[ends])
 
 
 @dataclass
@@ -68,18 +70,21 @@ class Units:
     first: np.ndarray
 
 
-_STRETCH = "anchor bigint, key bigint, doc bigint, at bigint, past bigint, stretch binary"
+_STRETCH = "anchor bigint, key bigint, doc bigint, at bigint, past bigint, seed int, stretch binary"
 
 
 def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callable[[Chunk], Units],
                      compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                     within: bool) -> DataFrame:
+                     within: bool, split_above: int | None = None) -> DataFrame:
     """Windows of ``keyed_documents`` that occur earlier, as rows (key, runs).
 
     ``runs`` lists [at, past) window starts, in units from the start of the
-    text. ``compare`` gets stretches ordered by anchor, doc and place, with
-    all stretches of an anchor in one task, and returns rows (key, at, past). Earlier means in a document with a smaller ``doc``,
-    or, with ``within``, also earlier in the same document.
+    text. A NULL doc_id comes before all others. ``compare`` gets stretches ordered by anchor, doc and place, with
+    all stretches of an anchor in one task, and returns rows (key, at, past);
+    ``seed`` is the anchor's unit within the stretch. Earlier means in a
+    document with a smaller ``doc``, or, with ``within``, also earlier in the
+    same document. Anchors with more than ``split_above`` places are split
+    into their windows.
     """
     ship_package(documents.sparkSession)
 
@@ -94,13 +99,14 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
         for batch in batches:
             for _, _, found in anchored(batch):
                 grams, n = np.unique(found.gram, return_counts=True)
+                places = n
                 if not within:
                     # Anchors of one document, which is never split over chunks, count once.
                     order = np.argsort(found.gram, kind="stable")
                     text = found.text[order]
                     ends = np.cumsum(n)
                     n = 1 + (text[ends - 1] != text[ends - n])
-                yield pa.RecordBatch.from_pydict({"anchor": grams.view(np.int64), "n": n})
+                yield pa.RecordBatch.from_pydict({"anchor": grams.view(np.int64), "n": n, "places": places})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,13 +122,19 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, docs = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
-            shared = batch.column("shared")
             for chunk, own, found in anchored(batch):
-                known = np.unique(shared.slice(chunk.first, chunk.last - chunk.first).flatten().to_numpy())
-                hit = np.flatnonzero(np.isin(found.gram.view(np.int64), known))
-                text, first, last = found.text[hit], found.first[hit], found.last[hit]
+                shared, crowded = (np.unique(batch.column(c).slice(chunk.first, chunk.last - chunk.first)
+                                             .flatten().to_numpy()) for c in ("shared", "crowded"))
+                hit = np.flatnonzero(np.isin(found.gram.view(np.int64), shared))
+                single = np.isin(found.gram[hit].view(np.int64), crowded)
+                windows = np.where(single, found.last[hit] - found.first[hit] + 1, 1)
+                hit, single = np.repeat(hit, windows), np.repeat(single, windows)
+                first = found.first[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(windows) - windows, windows)
+                last = np.where(single, first, found.last[hit])
+                text = found.text[hit]
                 doc, at = docs[chunk.first + text], first - own.first[text]
                 content = own.span(first, last + window)
+                anchor = np.where(single, content, found.gram[hit]).view(np.int64)
                 order = np.lexsort((at, doc, content))
                 head = np.maximum.accumulate(np.where(
                     np.diff(content[order], prepend=~content[order[:1]]).astype(bool), np.arange(len(order)), 0))
@@ -144,18 +156,26 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
                 spans = zip(own.start[first[sent]].tolist(), own.end[last[sent] + window - 1].tolist())
                 rows = np.concatenate([done[heads], sent])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(found.gram[hit[rows]].view(np.int64)), pa.array(keys[chunk.first + text[rows]]),
+                    pa.array(anchor[rows]), pa.array(keys[chunk.first + text[rows]]),
                     pa.array(doc[rows]), pa.array(at[rows]),
                     pa.array(np.concatenate([past[done[tails]], until])),
+                    pa.array((found.place[hit] - first)[rows].astype(np.int32)),
                     pa.array([None] * len(heads) + [data[a:b] for a, b in spans], pa.binary()),
-                ], names=["anchor", "key", "doc", "at", "past", "stretch"])
-
-    texts = documents
-    shared = (texts.select("text").mapInArrow(count, "anchor bigint, n bigint")
-              .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
-    places = texts.select("key", "text").mapInArrow(place, "anchor bigint, key bigint")
-    per_text = (places.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("shared")))
-    stretches = texts.join(per_text, "key").mapInArrow(cut, _STRETCH)
+                ], names=["anchor", "key", "doc", "at", "past", "seed", "stretch"])
+
+    crowded = F.col("places") > split_above if split_above is not None else F.lit(False)
+    shared = (documents.select("text").mapInArrow(count, "anchor bigint, n bigint, places bigint")
+              .groupBy("anchor").agg(F.sum("n").alias("n"), F.sum("places").alias("places"))
+              .where("n > 1").select("anchor", crowded.alias("is_crowded")))
+    places = documents.select("key", "text").mapInArrow(place, "anchor bigint, key bigint")
+    per_text = places.join(shared, "anchor").groupBy("key").agg(
+        F.collect_set("anchor").alias("shared"),
+        F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"))
+    # The order of documents is worked out behind the join, so that this shuffle of all texts
+    # has the same columns as the caller's join of texts with runs, and serves both.
+    order = F.coalesce(F.col("doc_id"), F.lit(-2 ** 63)).cast("long").alias("doc")
+    stretches = (documents.join(per_text, "key").select("key", "text", "shared", "crowded", order)
+                 .mapInArrow(cut, _STRETCH))
     # Stretches that were decided on the spot only pass through, so any task will do.
     home = F.when(F.col("stretch").isNull(), F.col("key")).otherwise(F.col("anchor"))
     gathered = stretches.repartition(home).sortWithinPartitions("anchor", "doc", "at")
@@ -179,12 +199,11 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
 
 
 def keyed_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, text, key, doc) of every document; a NULL doc_id comes before all others.
+    """(doc_id, text, key) of every document.
 
     Rows that are equal in id and text share a key and count as one document.
     """
-    return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"),
-                            F.coalesce(F.col("doc_id"), F.lit(-2 ** 63)).cast("long").alias("doc"))
+    return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
 
 
 def joined_runs(shard: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> pa.RecordBatch:

@@ -20,6 +20,8 @@ from .repeats import SHARD_BYTES, Units, joined_runs, keyed_documents, repeated_
 
 WINDOW_WORDS = 13
 SEED_WORDS = 4
+# Seeds with more places than this are compared window by window, in many tasks.
+CROWDED_PLACES = 10_000
 
 
 def _word_units(chunk: Chunk) -> Units:
@@ -29,34 +31,65 @@ def _word_units(chunk: Chunk) -> Units:
                  np.searchsorted(start, chunk.start))
 
 
-def _earlier_passages(window: int):
-    """Comparison of stretches: windows whose words also start in a document with a smaller id."""
+def _word_codes(chunk: Chunk) -> np.ndarray:
+    """A number above 0 for every word of a chunk; equal words, and only those, have equal numbers."""
+    start, end = chunk.words
+    inside = covered(start, end, len(chunk.data))
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(start), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(chunk.data[inside].tobytes())])
+    return words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+
+
+def _earlier_passages(window: int, seed: int):
+    """Comparison of stretches: windows whose words also start in a document with a smaller id.
+
+    All stretches are extended from their seeds at once, a word at a time to
+    either side. Stretches that agree so far are in one class, and each
+    further word splits the classes. A window matches where both its left and
+    its right extension are in one class.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Windows of the last anchor so far, each with the smallest document that has it.
-        seen, seen_doc = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # Stretches of the last anchor so far that hold a window for the first time.
+        known: pa.RecordBatch | None = None
         for shard, goes_on in shards(batches):
-            found, rows, places = [], [], []
-            for chunk in text_chunks(shard.column("stretch"), 1 << 62):
-                own = _word_units(chunk)
-                n = max(0, len(own.text) - window + 1)
-                first = np.flatnonzero(own.text[:n] == own.text[window - 1:]) if n else np.zeros(0, np.int64)
-                found.append(own.span(first, first + window))
-                rows.append(chunk.first + own.text[first])
-                places.append(first - np.searchsorted(own.text, own.text[first]))
-            windows, row, place = map(np.concatenate, (found, rows, places))
-            doc = shard.column("doc").to_numpy()[row]
-            if not goes_on:
-                seen, seen_doc = seen[:0], seen_doc[:0]
-            distinct, earliest, which = np.unique(
-                np.concatenate([seen, windows]), return_index=True, return_inverse=True)
-            first_doc = np.concatenate([seen_doc, doc])[earliest]
-            later = doc > first_doc[which[len(seen):]]
-            anchor = shard.column("anchor").to_numpy()
-            last = np.isin(distinct, windows[anchor[row] == anchor[-1]])
-            if goes_on and anchor[0] == anchor[-1]:
-                last |= np.isin(distinct, seen)
-            seen, seen_doc = distinct[last], first_doc[last]
-            yield joined_runs(shard, row[later], place[later])
+            before = len(known) if goes_on and known is not None else 0
+            if before:
+                shard = pa.Table.from_batches([known, shard]).combine_chunks().to_batches()[0]
+            chunk = next(text_chunks(shard.column("stretch"), 1 << 62))
+            codes = np.append(_word_codes(chunk), 0)
+            edges = np.searchsorted(chunk.words[0], np.append(chunk.start, len(chunk.data)))
+            low, high = edges[:-1], edges[1:]
+            at_seed = low + shard.column("seed").to_numpy()
+            doc, anchor = shard.column("doc").to_numpy(), shard.column("anchor").to_numpy()
+
+            def extended(classes: np.ndarray, word: np.ndarray) -> np.ndarray:
+                inside = (word >= low) & (word < high)
+                code = np.where(inside, codes[np.where(inside, word, 0)], 0)
+                return np.unique(classes * (len(codes) + 1) + code, return_inverse=True)[1]
+
+            right, left = [np.zeros(len(shard), np.int64)], [np.zeros(len(shard), np.int64)]
+            for step in range(window):
+                right.append(extended(right[-1], at_seed + step))
+            for step in range(1, window - seed + 1):
+                left.append(extended(left[-1], at_seed - step))
+            rows, places, first_seen = [], [], np.zeros(len(shard), bool)
+            for step, before_seed in enumerate(left):
+                start = at_seed - step
+                whole = np.flatnonzero((start >= low) & (start + window <= high))
+                _, which = np.unique(before_seed[whole] * len(shard) + right[window - step][whole], return_inverse=True)
+                earliest = np.full(len(whole), np.iinfo(np.int64).max)
+                np.minimum.at(earliest, which, doc[whole])
+                later = whole[doc[whole] > earliest[which]]
+                rows.append(later)
+                places.append((start - low)[later])
+                last = anchor[whole] == anchor[-1]
+                first_seen[whole[last][np.unique(which[last], return_index=True)[1]]] = True
+            known = shard.filter(pa.array(first_seen))
+            row, place = np.concatenate(rows), np.concatenate(places)
+            order = np.lexsort((place, row))
+            order = order[row[order] >= before]
+            yield joined_runs(shard, row[order], place[order])
 
     return compare
 
@@ -72,7 +105,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
     remove each other's words; a NULL doc_id counts as the smallest.
     """
     texts = keyed_documents(documents)
-    runs = repeated_windows(texts, window, seed, _word_units, _earlier_passages(window), within=False)
+    runs = repeated_windows(texts, window, seed, _word_units, _earlier_passages(window, seed),
+                            within=False, split_above=CROWDED_PLACES)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -39,6 +39,26 @@ def test_passages_equal_brute_force(documents):
         assert (r.n_words, r.n_removed, r.kept_text) == (len(words[i]), len(gone), left)
 
 
+def test_crowded_seeds_give_the_same_passages(documents, monkeypatch):
+    want = sorted(map(str, substring_dedup.remove_repeated_passages(documents).collect()))
+    monkeypatch.setattr(substring_dedup, "CROWDED_PLACES", 1)
+    assert sorted(map(str, substring_dedup.remove_repeated_passages(documents).collect())) == want
+
+
+def test_texts_are_shuffled_once(spark, documents, tmp_path):
+    documents.select("doc_id", "text").write.parquet(str(tmp_path / "documents"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rest = substring_dedup.remove_repeated_passages(spark.read.parquet(str(tmp_path / "documents")))
+        assert "ReusedExchange [doc_id" in rest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_strings_equal_brute_force(documents):
     data = {i: t.encode() for i, t in texts_by_id(documents).items()}
     want, seen = {}, set()
@@ -56,14 +76,14 @@ def test_strings_equal_brute_force(documents):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[i]
 
 
-@pytest.mark.parametrize("compare", [suffix_dedup._earlier_strings(100), substring_dedup._earlier_passages(13)])
+@pytest.mark.parametrize("compare", [suffix_dedup._earlier_strings(100), substring_dedup._earlier_passages(13, 4)])
 def test_shards_give_the_same_repeats(monkeypatch, compare):
     """One anchor's stretches, compared in one shard and in many."""
     core = " ".join(prose(9, 40))
     stretches = [f"{' '.join(prose(i, 5))} {core[:len(core) - 3 * i]} {' '.join(prose(50 + i, 5))}".encode() for i in range(30)]
     batch = pa.RecordBatch.from_pydict({
         "anchor": [1] * 30, "key": list(range(30)), "doc": list(range(30)), "at": [0] * 30, "past": [1] * 30,
-        "stretch": stretches})
+        "seed": [15] * 30, "stretch": stretches})
 
     def repeats(size: int) -> set:
         monkeypatch.setattr("roomflow.llm.repeats.SHARD_BYTES", size)
