@@ -29,6 +29,8 @@ from .arrays import Chunk, text_chunks
 
 SHARD_BYTES = 2 << 20
 _LOW = np.uint64(0xFFFFFFFF)
+# Anchors travel as 48 bits of their hash; the rare strangers that share one are told apart by their text.
+_ANCHOR = np.uint64((1 << 48) - 1)
 
 
 @dataclass
@@ -56,7 +58,7 @@ def winnow(grams: np.ndarray, text_of: np.ndarray, window: int, gram: int) -> An
     at = (lowest[inside] & _LOW).astype(np.int64)
     begins = np.flatnonzero(np.diff(at, prepend=-1))
     ends = np.append(begins[1:], len(at)) - 1 if len(at) else begins
-    return Anchors(grams[at[begins]], text_of[at[begins]], at[begins], inside[begins], inside[ends])
+    return Anchors(grams[at[begins]] & _ANCHOR, text_of[at[begins]], at[begins], inside[begins], inside[ends])
 
 
 @dataclass
@@ -134,7 +136,7 @@ def repeated_windows(documents: DataFrame, window: int, gram: int, units: Callab
                 text = found.text[hit]
                 doc, at = docs[chunk.first + text], first - own.first[text]
                 content = own.span(first, last + window)
-                anchor = np.where(single, content, found.gram[hit]).view(np.int64)
+                anchor = np.where(single, content & _ANCHOR, found.gram[hit]).view(np.int64)
                 order = np.lexsort((at, doc, content))
                 head = np.maximum.accumulate(np.where(
                     np.diff(content[order], prepend=~content[order[:1]]).astype(bool), np.arange(len(order)), 0))
