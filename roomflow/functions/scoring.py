@@ -54,3 +54,8 @@ def amenity_points(direction: str = "direction") -> Column:
              + _bands(F.col("hospital_count"), HOSPITAL_BANDS)
              + facing)
     return total.cast("int")
+
+
+def deposit_and_rents(deposit="deposit", rent="rent") -> Column:
+    """The monthly cost times ``DEPOSIT_MONTHS``, exact at any size; NULL if either is unknown."""
+    return F.col(deposit).cast("decimal(20,0)") + F.col(rent).cast("decimal(20,0)") * DEPOSIT_MONTHS

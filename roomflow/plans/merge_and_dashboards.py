@@ -17,6 +17,7 @@ from ..operators.clean import CLEAN_COLUMNS, clean_listings, position_and_fee as
 from ..operators.fair_rent import estimate_rents
 from ..operators.matching import match_rooms
 from ..operators.merge import duplicate_groups, merge_feeds as _merge_feeds
+from ..operators.stations import STATION_COLUMNS, rents_around_stations as _rents_around_stations
 from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, table_root
 from ..sources.snapshots import read_snapshot
 from ..functions.text import assign_district
@@ -53,6 +54,11 @@ def estimate_fair_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_rents(clean_plan(spark, data_dir))
 
 
+def rents_around_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms on offer around every subway station, with their median cost and the cheapest one."""
+    return _rents_around_stations(merged_listings(spark, data_dir, STATION_COLUMNS), Inputs(spark, data_dir).places)
+
+
 def match_rooms_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms that stand on both feeds although their adverts differ, which the merge keeps apart."""
     t = Inputs(spark, data_dir)
