@@ -18,7 +18,8 @@ from ..operators.fair_rent import estimate_rents
 from ..operators.matching import match_rooms
 from ..operators.merge import duplicate_groups, merge_feeds as _merge_feeds
 from ..operators.stations import STATION_COLUMNS, rents_around_stations as _rents_around_stations
-from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, table_root
+from ..sources.dump import restore_types
+from ..sources.sinks import VersionedTable, export_csv, publish_serving, read_csv_export, scan_table, table_root
 from ..sources.snapshots import read_snapshot
 from ..functions.text import assign_district
 from ..settings import LISTING_COLUMNS, OTHER
@@ -172,3 +173,14 @@ def publish_serving_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full reload of the serving listing table, one row per room id, status reset."""
     rows = merged_listings(spark, data_dir).withColumn("status", F.lit(None).cast("short"))
     return publish_serving(rows, "room_id", table_root(spark, "serving_listings"))
+
+
+def restore_listings(spark: SparkSession, source: str) -> DataFrame:
+    """Take both feeds' listings over from the text dump at ``source``.
+
+    They replace the restored table in one step; a value that does not fit its
+    type stops the job and leaves the table as it was.
+    """
+    table = VersionedTable.named(spark, "restored_listings")
+    table.replace(restore_types(scan_table(spark, source, list(LISTING_COLUMNS))))
+    return table.read()
