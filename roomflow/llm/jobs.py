@@ -18,7 +18,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
     url_filter.Rule("org", "/", "allow"),
     url_filter.Rule("example.org", "/es/", "block"),
-    url_filter.Rule("example.org", "/en/1", "allow"),
+    url_filter.Rule("example.org", "/en/1", "block"),
     url_filter.Rule("com", "/fr/", "allow"),
     url_filter.Rule("com", "/de/", "block"),
 )

@@ -61,6 +61,8 @@ def test_statistics_without_examples(documents):
 
 def test_url_rules(spark):
     urls = {"https://A.Example.org/es/1?x=/": ("block", "example.org/es/"), "http://x.org/en/1": ("allow", "org/"),
+            "http://example.org/en/12": ("block", "example.org/en/1"), "http://b.example.org/en/2": ("allow", "org/"),
+            "http://shop.com/fr/": ("allow", "com/fr/"),
             "http://shop.com/de/": ("block", "com/de/"), "http://shop.com": ("allow", None), "com/de/": ("allow", None),
             "http://dotcom/de/": ("allow", None), "http://" + "a." * 8000 + "com/de/": ("block", "com/de/"), "": ("allow", None), None: ("allow", None)}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
