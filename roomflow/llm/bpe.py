@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from ..session import ship_package
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _ODD_SPACE = regex.compile(r" (?:\s|$)")
 # Memory that a worker keeps for stretches it has seen, and what one takes besides its text and ids.
-CACHE_BYTES, ENTRY_BYTES = 32 << 20, 200
+CACHE_BYTES, ENTRY_BYTES = 8 << 20, 200
 CHUNK_CHARS = 1 << 18
+# Bytes of texts or ids that are turned into Python objects at a time.
+PART_BYTES = 1 << 20
 # Pieces beyond this many bytes are merged one by one.
 LONG_PIECE = 256
 # Above every rank; times LONG_PIECE it still fits 32 bits.
@@ -231,6 +234,14 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def _parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts with about ``PART_BYTES`` in ``column``."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // PART_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(lengths)]):
+        yield batch.slice(start, end - start)
+
+
 def _mapped(df: DataFrame, rank_file: bytes, kind: type, take: str, name: str, convert) -> DataFrame:
     """``df`` plus the binary column ``name`` that ``convert`` makes of ``take`` with a ``kind`` of tokenizer."""
     ship_package(df.sparkSession)
@@ -239,8 +250,9 @@ def _mapped(df: DataFrame, rank_file: bytes, kind: type, take: str, name: str, c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _built(kind, shared.value)
         for batch in batches:
-            made = pa.array(convert(tokenizer, batch.column(take)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, name])
+            for part in _parts(batch, take):
+                made = pa.array(convert(tokenizer, part.column(take)), pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, name])
 
     # Ids are unaffected by the order of columns; a clashing column is replaced.
     kept = df.drop(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ def test_tokens_equal_the_library_and_decode(documents):
         assert pairs.encode([text]) == [np.array(known.encode_ordinary(text), "<u4").tobytes()]
 
 
+def test_large_batches_are_encoded_in_parts():
+    texts = [None, "", *["x" * 300_000] * 9, None, "y" * 5_000_000, "z"]
+    parts = list(bpe._parts(pa.RecordBatch.from_pydict({"text": texts}), "text"))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert all(sum(len(t or "") for t in part.column("text").to_pylist()[1:]) <= bpe.PART_BYTES for part in parts)
+    assert list(bpe._parts(pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())}), "text")) == []
+
+
 def test_held_out_languages(spark, mid_dir):
     found = jobs.identify_document_languages(spark, mid_dir)
     truth = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).select("doc_id", "lang")
