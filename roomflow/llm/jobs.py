@@ -95,8 +95,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out from learning."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = _table(spark, data_dir, "labels")
-    model = toxicity.learn_toxicity(documents, labels.where(~language.held_out(F.col("doc_id"))))
     aside = language.held_out(F.col("doc_id")).alias("held_out")
+    model = toxicity.learn_toxicity(documents.where(~aside), labels.where(~aside))
     return toxicity.score_toxicity(documents.select("doc_id", "text", aside), model).drop("text")
 
 

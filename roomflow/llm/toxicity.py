@@ -6,15 +6,19 @@ their stem. Filters over one, two and three words run over the whole text, and
 the highest response of each one counts, wherever it stands. So a single
 insult in a long text is found, and a long text is no more toxic than a short one.
 
-The classifier is trained in numpy on a bounded sample of labelled documents.
-The first embedding dimension starts as the log odds of a feature, counted on
-one half of the sample, and everything is trained on the other half. Documents
-set aside calibrate a threshold per language; at scoring time the words of the
-text tell the language.
+The classifier learns from every labelled document. The first embedding
+dimension starts as the log odds of a feature, counted over two fifths of them.
+Two fifths train everything: they are dealt into lots, each lot takes gradient steps
+from the common model, and what the lots change is averaged, several times. The
+last fifth calibrates a threshold per language; at scoring time the words of
+the text tell the language.
 """
 
 from __future__ import annotations
 
+import copy
+import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,16 +27,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import ensure_checkpoint_dir, ship_package
+from ..sources.sinks import VersionedTable
 from .arrays import Chunk, mix, span_hash, text_chunks
 
-SAMPLE_PER_CLASS, SAMPLE_WORDS = 1500, 5000
+# Bytes of text that one task trains on.
+LOT_BYTES = 8 << 20
 BUCKETS, DIMENSIONS = 1 << 16, 8
 # Lengths in bytes of the word beginnings that are features, besides the whole word.
 STEMS = (4, 6, 8)
 FEATURES = 1 + len(STEMS)
 WIDTHS, FILTERS = (1, 2, 3), 4
-EPOCHS, BATCH, RATE = 8, 128, 0.02
+# Places, at most, of the bitmap that spares texts without a label the way to the join.
+MARKS = 1 << 26
+# Lots are averaged after so many passes over their texts.
+ROUNDS, EPOCHS, BATCH, RATE = 2, 4, 128, 0.02
+# Changes of weights and outputs are summed and counted in whole steps, so that their order does not matter.
+WEIGHT_STEP, OUTPUT_STEP = 2.0 ** -24, 2.0 ** -8
 # Examples that a language needs for its own threshold to weigh as much as the common one.
 SHRINKAGE = 5
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -61,6 +72,19 @@ class ToxicityModel:
     thresholds: np.ndarray
     sharpness: float = 1.0
 
+    def weights(self) -> np.ndarray:
+        """All that training changes, as rows of ``DIMENSIONS`` numbers, embeddings first."""
+        dense = np.concatenate([*(w.ravel() for w in self.filters), self.output, [self.bias]])
+        return np.concatenate([self.embeddings, np.pad(dense, (0, -len(dense) % DIMENSIONS)).reshape(-1, DIMENSIONS)])
+
+    def set_weights(self, rows: np.ndarray) -> None:
+        self.embeddings = rows[:len(self.embeddings)].astype(np.float32)
+        dense, at = rows[len(self.embeddings):].ravel(), 0
+        for w in (*self.filters, self.output):
+            w[...] = dense[at:at + w.size].reshape(w.shape)
+            at += w.size
+        self.bias = float(dense[at])
+
     def _responses(self, text: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word vectors, laid out with gaps of zeros between texts, and each word's place among them."""
         gap = max(WIDTHS) - 1
@@ -101,12 +125,17 @@ class ToxicityModel:
 
 @dataclass
 class Examples:
-    """Words of labelled texts: text and features of each word, and label and language of each text."""
+    """Words of labelled texts: text and features of each word, and label of each text."""
 
     text: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    language: np.ndarray
+
+    @classmethod
+    def read(cls, texts: pa.Array, toxic: np.ndarray) -> "Examples":
+        found = [(chunk.first, *word_features(chunk)) for chunk in text_chunks(texts)]
+        return cls(np.concatenate([first + text for first, text, _ in found]),
+                   np.concatenate([ids for _, _, ids in found]), toxic)
 
     def of(self, texts: np.ndarray) -> "Examples":
         """The given texts, numbered anew."""
@@ -114,21 +143,39 @@ class Examples:
         number[texts] = np.arange(len(texts))
         own = np.flatnonzero(number[self.text] >= 0)
         own = own[np.argsort(number[self.text[own]], kind="stable")]
-        return Examples(number[self.text[own]], self.ids[own], self.toxic[texts], self.language[texts])
+        return Examples(number[self.text[own]], self.ids[own], self.toxic[texts])
 
-    def presence(self, columns: slice, of_text: np.ndarray, n: int) -> np.ndarray:
-        """In how many texts of each of ``n`` kinds every feature occurs."""
-        ids = self.ids[:, columns]
-        pairs = np.unique(np.repeat(self.text, ids.shape[1]).astype(np.int64) * (FEATURES * BUCKETS) + ids.ravel())
-        text, feature = np.divmod(pairs, FEATURES * BUCKETS)
-        return np.bincount(feature * n + of_text[text], minlength=FEATURES * BUCKETS * n).reshape(-1, n)
 
+def _count_features(learning: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts of each label every feature occurs, and in how many of each language every word."""
+    cut = FEATURES * BUCKETS * 2
 
-def _start(examples: Examples, n_languages: int) -> ToxicityModel:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(cut + BUCKETS * len(languages), np.int64)
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy().astype(np.int64)
+            language = np.array([languages.index(x) for x in batch.column("lang").to_pylist()], np.int64)
+            for chunk in text_chunks(batch.column("text")):
+                text, ids = word_features(chunk)
+                pairs = np.unique(np.repeat(text, FEATURES).astype(np.int64) * (FEATURES * BUCKETS) + ids.ravel())
+                text, feature = np.divmod(pairs, FEATURES * BUCKETS)
+                np.add.at(seen, feature * 2 + toxic[chunk.first + text], 1)
+                word = feature < BUCKETS
+                np.add.at(seen, cut + feature[word] * len(languages) + language[chunk.first + text[word]], 1)
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], names=["place", "n"])
+
+    rows = learning.select("text", "toxic", "lang").mapInArrow(run, "place long, n long") \
+        .groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(cut + BUCKETS * len(languages), np.int64)
+    seen[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
+    return seen[:cut].reshape(-1, 2), seen[cut:].reshape(BUCKETS, -1)
+
+
+def _start(counts: np.ndarray, per_label: np.ndarray, spoken: np.ndarray, per_language: np.ndarray) -> ToxicityModel:
     """A model whose first dimension holds log odds, and which reads languages from common words."""
     rng = np.random.default_rng(1)
-    counts = examples.presence(slice(None), examples.toxic, 2)
-    clean, toxic = np.maximum(1, np.bincount(examples.toxic, minlength=2))
+    clean, toxic = np.maximum(1, per_label)
     prior = toxic / (clean + toxic)
     odds = np.log((counts[:, 1] + 3 * prior) / (counts[:, 0] + 3 * (1 - prior)) * clean / toxic)
     embeddings = rng.normal(0, 0.05, (FEATURES * BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -136,11 +183,9 @@ def _start(examples: Examples, n_languages: int) -> ToxicityModel:
     filters = [rng.normal(0, 0.1, (width, DIMENSIONS, FILTERS)).astype(np.float32) for width in WIDTHS]
     for weights in filters:
         weights[:, 0, 0] = 1 / len(weights)
-    spoken = examples.presence(slice(0, 1), examples.language, n_languages)[:BUCKETS]
-    per_language = np.maximum(1, np.bincount(examples.language, minlength=n_languages))
-    languages = np.log((spoken + 0.1) / (per_language + 0.2))
+    languages = np.log((spoken + 0.1) / (np.maximum(1, per_language) + 0.2))
     return ToxicityModel(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.5, np.float32), -1.0,
-                         languages.astype(np.float32), np.zeros(n_languages))
+                         languages.astype(np.float32), np.zeros(len(per_language)))
 
 
 def _train(model: ToxicityModel, examples: Examples) -> None:
@@ -182,85 +227,126 @@ def _train(model: ToxicityModel, examples: Examples) -> None:
                 w -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
 
 
-def _threshold(logit: np.ndarray, toxic: np.ndarray) -> float:
-    """An output that separates both classes with the fewest errors.
+def _train_in_lots(model: ToxicityModel, learning: DataFrame, n_lots: int) -> None:
+    """One round: every lot trains a copy of the model, and each weight moves by the mean of its changes."""
+    shared = learning.sparkSession.sparkContext.broadcast(model)
+
+    def run(lot: pa.Table) -> pa.Table:
+        # Sorted, so that the steps do not depend on how rows are laid out.
+        lot = lot.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+        own = copy.deepcopy(shared.value)
+        before = own.weights()
+        texts = pa.concat_arrays(lot.column("text").chunks)
+        _train(own, Examples.read(texts, lot.column("toxic").to_numpy().astype(np.int64)))
+        change = np.rint((own.weights() - before) / WEIGHT_STEP).astype(np.int64)
+        rows = np.flatnonzero(change.any(axis=1))
+        return pa.table([pa.array(rows), *map(pa.array, change[rows].T)], names=["place", *names])
+
+    names = [f"by_{i}" for i in range(DIMENSIONS)]
+    lots = learning.withColumn("lot", F.pmod(F.xxhash64("doc_id", F.lit("lot")), F.lit(n_lots)))
+    moved = (lots.repartition(2 * n_lots, "lot").groupBy("lot")
+             .applyInArrow(run, "place long, " + ", ".join(f"{c} long" for c in names))
+             .groupBy("place").agg(*[(F.sum(c) / F.count("*")).alias(c) for c in names]).toArrow())
+    weights = model.weights().astype(np.float64)
+    weights[moved.column("place").to_numpy()] += np.stack([moved.column(c).to_numpy() for c in names], 1) * WEIGHT_STEP
+    model.set_weights(weights)
+
+
+def _threshold(logit: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> float:
+    """An output that separates both classes with the fewest errors; ``n`` texts have each output and label.
 
     Of the range of such outputs it takes the lower third: clean examples
     abound, so their end of it is known better.
     """
-    order = np.argsort(logit)
-    logit, toxic = logit[order], toxic[order]
-    errors = np.concatenate([[0], np.cumsum(toxic == 1)]) + np.concatenate([[0], np.cumsum(toxic[::-1] == 0)])[::-1]
+    logit, place = np.unique(logit, return_inverse=True)
+    clean, toxic = (np.bincount(place, n * (toxic == k), len(logit)) for k in (0, 1))
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([[0], np.cumsum(clean[::-1])])[::-1]
     edges = np.concatenate([logit[:1] - 1, logit, logit[-1:] + 1])
     best = np.flatnonzero(errors == errors.min())
     return float(2 * edges[best[0]] + edges[best[-1] + 1]) / 3
 
 
-def fit_toxicity(examples: Examples, n_languages: int, part: np.ndarray) -> ToxicityModel:
-    """Fit on texts of part 0 (odds) and 1 (training); part 2 calibrates the thresholds.
+def _calibrate(model: ToxicityModel, aside: DataFrame) -> None:
+    """Set the threshold of every language by the outputs of all texts that are set aside."""
+    shared = aside.sparkSession.sparkContext.broadcast(model)
 
-    Without examples of both labels, everything scores as the lone label does.
-    """
-    halves = [examples.of(np.flatnonzero(part == k)) for k in range(3)]
-    if min(np.bincount(examples.toxic, minlength=2)) == 0:
-        model = _start(examples, n_languages)
-        model.output[:] = 0
-        model.thresholds[:] = 2 if not examples.toxic.any() else -2
-        model.bias = 0.0
-        return model
-    model = _start(halves[0] if len(set(halves[0].toxic)) == 2 else examples, n_languages)
-    _train(model, halves[1])
-    aside = halves[2] if len(set(halves[2].toxic)) == 2 else examples
-    logit, guess = model.logits(aside.text, aside.ids, len(aside.toxic))
-    common = _threshold(logit, aside.toxic)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                logit, guess = shared.value.logits(*word_features(chunk), len(chunk.start))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(guess.astype(np.int64)), pa.array(np.rint(logit / OUTPUT_STEP).astype(np.int64)),
+                     batch.column("toxic").slice(chunk.first, chunk.last - chunk.first)], names=["guess", "steps", "toxic"])
+
+    rows = aside.select("text", "toxic").mapInArrow(run, "guess long, steps long, toxic long") \
+        .groupBy("guess", "steps", "toxic").count().toArrow()
+    guess, steps, toxic, n = (column.to_numpy() for column in rows.columns)
+    common = _threshold(steps * OUTPUT_STEP, toxic, n)
     model.thresholds[:] = common
-    for k in range(n_languages):
+    for k in range(len(model.thresholds)):
         own = guess == k
-        few = min(np.bincount(aside.toxic[own], minlength=2))
+        few = min(np.bincount(toxic[own], n[own], 2))
         if few:
             weight = few / (few + SHRINKAGE)
-            model.thresholds[k] = weight * _threshold(logit[own], aside.toxic[own]) + (1 - weight) * common
-    return model
+            model.thresholds[k] = (weight * _threshold(steps[own] * OUTPUT_STEP, toxic[own], n[own])
+                                   + (1 - weight) * common)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
-                   max_words: int = SAMPLE_WORDS) -> ToxicityModel:
-    """Fit on the ``per_class`` toxic and clean documents whose ids hash lowest.
+def _labelled(documents: DataFrame, rated: DataFrame) -> DataFrame:
+    """``documents`` with their label; a bitmap of hashed ids first drops most texts without one."""
+    rated = rated.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+    places = min(MARKS, max(64, 16 * rated.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(places))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = (rated.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("marks")))
+    near = documents.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word")
+    # Merged, since labels grow with the documents.
+    return near.where("getbit(marks, bit) = 1").select(*documents.columns).join(rated.hint("merge"), "doc_id")
 
-    ``labels`` has doc_id and toxic (0 or 1). A sampled document with more than
-    ``max_words`` words enters with so many consecutive ones, from a place
-    that its id's hash draws. ``lang`` only teaches which words tell a language.
-    """
-    ship_package(documents.sparkSession)
-    rated = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
-    some = [rated.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for t in (0, 1)]
-    sample = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(
-        some[0].union(some[1]), "doc_id").withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("words")), F.lit(1 << 30)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            draw = batch.column("draw").to_numpy()
-            for chunk in text_chunks(batch.column("text")):
-                text, ids = word_features(chunk)
-                bounds = np.searchsorted(text, np.arange(len(chunk.start) + 1))
-                cut = []
-                for a, b, d in zip(bounds, bounds[1:], draw[chunk.first:chunk.last]):
-                    start = a + d % max(1, b - a - max_words + 1)
-                    cut.append(ids[start:min(b, start + max_words)].tobytes())
-                rows = batch.slice(chunk.first, chunk.last - chunk.first)
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in ("doc_id", "toxic", "lang", "draw")), pa.array(cut, pa.binary())],
-                    names=["doc_id", "toxic", "lang", "draw", "ids"])
-
-    # Sorted, so that the fit does not depend on how rows are laid out.
-    rows = sample.mapInArrow(run, sample.select("doc_id", "toxic", "lang", "draw", F.lit(b"").alias("ids")).schema) \
-        .toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("ids", "ascending")])
-    ids = rows.column("ids").to_pylist()
-    n_words = np.array([len(x) // (4 * FEATURES) for x in ids], np.int64)
-    names, language = np.unique(np.array(rows.column("lang").to_pylist() or [""], object).astype(str), return_inverse=True)
-    examples = Examples(np.repeat(np.arange(len(ids)), n_words), np.frombuffer(b"".join(ids), np.int32).reshape(-1, FEATURES),
-                        rows.column("toxic").to_numpy().astype(np.int64), language[:len(ids)])
-    return fit_toxicity(examples, len(names), np.array([0, 1, 0, 1, 2])[rows.column("draw").to_numpy() % 5])
+def learn_toxicity(documents: DataFrame, labels: DataFrame, lot_bytes: int = LOT_BYTES) -> ToxicityModel:
+    """Fit on the whole texts of all labelled documents.
+
+    ``labels`` has doc_id and toxic (0 or 1). ``lang`` only teaches which words
+    tell a language. Tasks train on about ``lot_bytes`` of text each. Without
+    examples of both labels, everything scores as the lone label does.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    rated = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("long"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("words")), F.lit(1 << 30))
+    # Written once, since every step of the fit reads the texts again.
+    table = VersionedTable(spark, f"{ensure_checkpoint_dir(spark)}/labelled-{uuid.uuid4().hex}")
+    texts = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    table.replace(_labelled(texts, rated).withColumn("draw", draw))
+    part = F.element_at(F.array(*map(F.lit, (0, 1, 0, 1, 2))), (F.col("draw") % 5 + 1).cast("int"))
+    learning = table.read().withColumn("part", part)
+    sizes = learning.groupBy("part", "toxic", "lang").agg(
+        F.count("*").alias("n"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("bytes")).collect()
+    languages = sorted({r.lang for r in sizes}) or [""]
+
+    def of_part(k: int) -> tuple[DataFrame, list]:
+        """Part ``k``, or everything where that part lacks a label."""
+        own = [r for r in sizes if r.part == k]
+        return (learning.where(F.col("part") == k), own) if len({r.toxic for r in own}) == 2 else (learning, sizes)
+
+    if len({r.toxic for r in sizes}) < 2:
+        model = _start(np.zeros((FEATURES * BUCKETS, 2)), np.zeros(2),
+                       np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)))
+        model.output[:] = 0
+        model.thresholds[:] = -2 if sizes and sizes[0].toxic else 2
+        model.bias = 0.0
+        return model
+    counted, own = of_part(0)
+    counts, spoken = _count_features(counted, languages)
+    model = _start(counts, np.array([sum(r.n for r in own if r.toxic == k) for k in (0, 1)]),
+                   spoken, np.array([sum(r.n for r in own if r.lang == k) for k in languages]))
+    n_lots = math.ceil(sum(r.bytes for r in sizes if r.part == 1) / lot_bytes)
+    for _ in range(ROUNDS if n_lots else 0):
+        _train_in_lots(model, learning.where("part = 1").select("doc_id", "text", "toxic", "draw"), n_lots)
+    _calibrate(model, of_part(2)[0])
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -51,3 +51,16 @@ def test_labels_of_one_kind_and_none(spark, insulted):
     nothing = toxicity.learn_toxicity(insulted, labels.limit(0))
     assert {r.predicted for r in toxicity.score_toxicity(insulted, nothing).collect()} == {0}
     assert toxicity.score_toxicity(insulted.limit(0), nothing).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    """Made-up texts; one of the two invented insults stands only in the toxic ones whose ids hash highest."""
+    toxic = [r.id for r in spark.range(0, 5100, 3).orderBy(F.xxhash64("id")).collect()]
+    insult = {i: "grubwort" if k < 1500 else "snozzler" for k, i in enumerate(toxic)}
+    texts = [(i, " ".join([*prose(i, 12), insult.get(i, "friend"), *prose(i + 1, 5)]), "en") for i in range(5100)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    labels = documents.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    for lot_bytes in (toxicity.LOT_BYTES, 60_000):
+        model = toxicity.learn_toxicity(documents, labels, lot_bytes=lot_bytes)
+        found = toxicity.score_toxicity(documents.join(labels, "doc_id"), model)
+        assert found.where("predicted != toxic").count() == 0
