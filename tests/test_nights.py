@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from collections import Counter
 
 import pytest
@@ -94,6 +95,20 @@ def test_texts_that_look_like_null_survive_an_export(spark, tmp_path):
     assert dict(map(tuple, read_csv_export(spark, str(tmp_path), rows.schema).collect())) == dict(enumerate(texts))
 
 
+def test_one_exported_file_is_read_by_many_tasks(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\\n", "\\\n", "\\\\n\r", '"\n"', "\n", "a,\\"] * 500
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    files = glob.glob(f"{export_csv(rows, str(tmp_path), single_file=True)}/*.csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = read_csv_export(spark, str(tmp_path), rows.schema)
+        assert len(files) == 1 and found.rdd.getNumPartitions() > 1
+        assert dict(map(tuple, found.collect())) == dict(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_register_download_with_awkward_fields(spark, tmp_path):
     """Made-up register rows, in another order of columns."""
     h = DOWNLOAD_HEADERS
