@@ -11,7 +11,7 @@ from roomflow.functions.prices import desc_area
 from roomflow.operators.cells import cells_of_positions
 from roomflow.operators.model import split_train_test
 from roomflow.operators.sync import label_stale
-from roomflow.sources.feed_a import reject_reasons
+from roomflow.sources.feed_a import parse_feed_a_payloads, reject_reasons
 from roomflow.sources.sinks import KeyedAppendTable, VersionedTable
 from roomflow.sources.snapshots import write_snapshot
 from roomflow.sources.tables import read_table
@@ -33,6 +33,11 @@ def test_text_around_a_payload_makes_it_malformed(spark):
     assert reasons == {1: "malformed", 2: "malformed", 3: "malformed", 4: "empty", 5: "empty"}
 
 
+def test_a_payload_is_parsed_once(spark, small_dir):
+    rows = parse_feed_a_payloads(*(read_table(spark, small_dir, t) for t in ("room_payloads", "agent_profiles")))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType(") == 1
+
+
 def test_stale_cut_is_midnight(spark, small_dir):
     times = [dt.datetime(2026, 12, 4, 23, 59, 59), dt.datetime(2026, 12, 5)]
     one = read_table(spark, small_dir, "stored_rooms").limit(1)
