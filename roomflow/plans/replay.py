@@ -8,6 +8,7 @@ its own output and leaves all other days as they are.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +53,21 @@ class DailySync:
             labels = labels.union(self.labels_by_day.read().where(past).select("room_id"))
         return listings, labels
 
+    def fetched(self, sweeps: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A day's live ids and its usable fetches, which no other day has a part in."""
+        live = checkpointed(feed_a.collect_live_ids(sweeps))
+        fresh = feed_a.filter_open_rooms(feed_a.parse_feed_a_payloads(payloads, self.agents))
+        return live, checkpointed(sync.live_fresh(fresh, live))
+
     def run(self, day: dt.date, sweeps: DataFrame, payloads: DataFrame) -> None:
+        """One day alone, from its sweep and fetches."""
+        self.apply(day, *self.fetched(sweeps, payloads))
+
+    def apply(self, day: dt.date, live: DataFrame, fresh: DataFrame) -> None:
         """Label, then write the day's listing table; a day without usable fetches keeps the table."""
         current, known = self.before(day)
-        live = checkpointed(feed_a.collect_live_ids(sweeps))
         labels = sync.sync_labels(current, live, known, day)
         self.labels_by_day.append(labels.withColumn("run_date", F.lit(day)), key_value=day)
-        fresh = feed_a.filter_open_rooms(feed_a.parse_feed_a_payloads(payloads, self.agents))
-        fresh = checkpointed(sync.live_fresh(fresh, live))
         table = sync.next_listing_table(current, fresh, self.places, fresh.isEmpty())
         self.listings_by_day.append(table.withColumn("run_date", F.lit(day)), key_value=day)
 
@@ -77,11 +85,17 @@ def feed_a_days(spark: SparkSession, data_dir: str) -> DailySync:
 
 
 def replay_feed_a_days(spark: SparkSession, data_dir: str, first: dt.date = RUN_DATE) -> DataFrame:
-    """All labels made from the first day's sweep to the last later one; days without a sweep are skipped."""
+    """All labels made from the first day's sweep to the last later one; days without a sweep are skipped.
+
+    While one day is applied, the fetches of the next are already parsed.
+    """
     t = Inputs(spark, data_dir)
     syncs = feed_a_days(spark, data_dir)
-    syncs.run(first, t.cell_sweeps, t.room_payloads)
     later = sorted(r.run_date for r in t.later_sweeps.select("run_date").distinct().collect())
-    for day in later:
-        syncs.run(day, *(rows.where(F.col("run_date") == F.lit(day)) for rows in (t.later_sweeps, t.later_payloads)))
+    landed = [(t.cell_sweeps, t.room_payloads)] + [
+        tuple(rows.where(F.col("run_date") == F.lit(day)) for rows in (t.later_sweeps, t.later_payloads)) for day in later]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        fetched = [pool.submit(syncs.fetched, *tables) for tables in landed]
+        for day, tables in zip([first, *later], fetched):
+            syncs.apply(day, *tables.result())
     return syncs.labels_of([first, *later])
